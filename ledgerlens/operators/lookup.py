@@ -1,0 +1,22 @@
+"""Joins against dimension tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension with at most this many rows is shipped to every task instead of shuffling
+# the fact side. The entity registry is capped far below it by design.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap even when the
+    dimension is large; beyond the limit the join falls back to a shuffle join, where
+    adaptive execution splits skewed keys.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
