@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.constants import EXCHANGE_HOT_WALLET, WHALE_THRESHOLD
-from ledgerlens.operators import overview, rankings, reports, wallets
+from ledgerlens.operators import (
+    audit, checksums, distribution, graph, overview, rankings, reports, risk, timeseries, trace, wallets,
+)
 from ledgerlens.plans.chain import ChainData
+from ledgerlens.session import require_checkpoint_dir
 
 
 # ---- decoded tables -------------------------------------------------------------------
@@ -203,3 +206,127 @@ def whale_feed(spark: SparkSession, data_dir: str, threshold=WHALE_THRESHOLD) ->
 def whale_report(spark: SparkSession, data_dir: str, threshold=WHALE_THRESHOLD) -> DataFrame:
     """The whale feed with dollar texts."""
     return reports.whale_report(whale_feed(spark, data_dir, threshold))
+
+
+# ---- tracing and graph ----------------------------------------------------------------
+
+def trace_two_hop(spark: SparkSession, data_dir: str, source: str = EXCHANGE_HOT_WALLET,
+                  limit: int | None = 20) -> DataFrame:
+    """Two-hop downstream paths from a source wallet, largest first hop first, three ends labelled."""
+    d = ChainData(spark, data_dir)
+    return trace.trace_two_hop(d.transfers, d.registry, source, limit)
+
+
+def trace_two_hop_wide(spark: SparkSession, data_dir: str, source: str = EXCHANGE_HOT_WALLET,
+                       limit: int | None = 2000) -> DataFrame:
+    """The two-hop trace with room for dead ends and busy intermediaries (2,000 paths)."""
+    return trace_two_hop(spark, data_dir, source, limit)
+
+
+def trail_report(spark: SparkSession, data_dir: str, source: str = EXCHANGE_HOT_WALLET,
+                 limit: int | None = 20) -> DataFrame:
+    """The money-trail table: entity names and dollar texts, a dash for missing or zero amounts."""
+    return reports.trail_report(trace_two_hop(spark, data_dir, source, limit))
+
+
+def multi_hop_reachability(spark: SparkSession, data_dir: str, source: str = EXCHANGE_HOT_WALLET,
+                           max_hops: int = 6) -> DataFrame:
+    """Addresses reachable from a source along time-ordered transfers, with fewest hops and earliest arrival."""
+    require_checkpoint_dir(spark)
+    return trace.reachability(ChainData(spark, data_dir).transfers, source, max_hops)
+
+
+def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the transfer graph: cluster id (smallest address) and size."""
+    require_checkpoint_dir(spark)
+    return graph.wallet_clusters(ChainData(spark, data_dir).transfers)
+
+
+# ---- time series ----------------------------------------------------------------------
+
+def hourly_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer count, volume and whale count per hour of block time."""
+    d = ChainData(spark, data_dir)
+    return timeseries.hourly_transfer_volume(d.transfers, d.headers)
+
+
+def hourly_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas price level and spread per hour of block time."""
+    d = ChainData(spark, data_dir)
+    return timeseries.hourly_gas_price(d.transactions, d.headers)
+
+
+def exchange_hourly_netflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly token inflow to and outflow from exchange addresses."""
+    d = ChainData(spark, data_dir)
+    return timeseries.exchange_hourly_netflow(d.transfers, d.headers, d.registry_table)
+
+
+def structuring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender-hours whose sub-threshold transfers add up to the whale threshold."""
+    d = ChainData(spark, data_dir)
+    return timeseries.structuring_candidates(d.transfers, d.headers)
+
+
+def gas_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling mean and spread of per-block mean gas price over 20 blocks with transactions."""
+    return timeseries.gas_volatility(ChainData(spark, data_dir).transactions)
+
+
+# ---- distributions --------------------------------------------------------------------
+
+def transfer_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer sizes on a decade scale: count and volume per bucket."""
+    return distribution.transfer_size_histogram(ChainData(spark, data_dir).transfers)
+
+
+def transfer_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and tail quantiles of transfer sizes."""
+    return distribution.transfer_size_quantiles(ChainData(spark, data_dir).transfers)
+
+
+def gas_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail gas prices."""
+    return distribution.gas_price_quantiles(ChainData(spark, data_dir).transactions)
+
+
+# ---- landing audits -------------------------------------------------------------------
+
+def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks and log batches that landed more than once."""
+    d = ChainData(spark, data_dir)
+    return audit.landing_duplicates(d.blocks, d.logs)
+
+
+def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of block numbers that never landed."""
+    return audit.block_gaps(ChainData(spark, data_dir).headers)
+
+
+def chain_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed blocks that do not chain to their predecessor by parent hash."""
+    return audit.chain_continuity(ChainData(spark, data_dir).blocks)
+
+
+def address_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded address with its EIP-55 checksum spelling."""
+    d = ChainData(spark, data_dir)
+    return checksums.address_checksums(d.transactions, d.transfers)
+
+
+# ---- risk -----------------------------------------------------------------------------
+
+def sender_amount_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers unusually large or small for their own sender (|z| >= 3)."""
+    return risk.sender_amount_zscores(ChainData(spark, data_dir).transfers)
+
+
+def transfer_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer scored against its sender's learned normal size."""
+    return risk.transfer_anomalies(ChainData(spark, data_dir).transfers)
+
+
+def wallet_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural risk score and flag of every address."""
+    d = ChainData(spark, data_dir)
+    return risk.wallet_risk_scores(d.transfers, d.headers, d.registry)
