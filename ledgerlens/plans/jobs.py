@@ -14,25 +14,37 @@ from ledgerlens.constants import EXCHANGE_HOT_WALLET, WHALE_THRESHOLD
 from ledgerlens.operators import (
     audit, checksums, distribution, graph, overview, rankings, reports, risk, timeseries, trace, wallets,
 )
+from ledgerlens.plans import ingest
 from ledgerlens.plans.chain import ChainData
 from ledgerlens.session import require_checkpoint_dir
 
 
 # ---- decoded tables -------------------------------------------------------------------
 
-def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded transactions table: one row per transaction of each distinct landed block."""
-    return ChainData(spark, data_dir).transactions
+def ingest_transactions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the landing's blocks into the stored transactions table (partitioned by block_bucket,
+    malformed rows to rejects, idempotent on re-runs) and return the stored table."""
+    return ingest.stored_transactions(spark, data_dir, store_root)
 
 
-def ingest_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded token_transfers table: one row per distinct Transfer log of the token."""
-    return ChainData(spark, data_dir).transfers
+def ingest_token_transfers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the landing's Transfer logs into the stored token_transfers table and return it."""
+    return ingest.stored_token_transfers(spark, data_dir, store_root)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest blocks and logs and return every malformed record that was set aside, with a reason."""
+    return ingest.stored_rejects(spark, data_dir, store_root)
 
 
-def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct malformed transaction or Transfer log, with the reason it was set aside."""
-    return ChainData(spark, data_dir).rejects.drop("block_bucket")
+def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions decoded from the landing, without storing them."""
+    return ChainData(spark, data_dir).transactions
+
+
+def decoded_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token transfers decoded from the landing, without storing them."""
+    return ChainData(spark, data_dir).transfers
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

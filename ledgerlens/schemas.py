@@ -91,17 +91,84 @@ BLOCK_HEADERS = T.StructType([
     T.StructField("block_time", T.TimestampType()),
 ])
 
-# Key columns of each stored table.
-TABLE_KEYS = {
-    "transactions": ["block_number", "tx_index"],
-    "token_transfers": ["block_number", "log_index"],
-    "rejects": ["source", "block_number", "record_index"],
-    "alerts": ["block_number", "log_index"],
-}
-
-TABLE_SCHEMAS = {
-    "transactions": TRANSACTIONS,
-    "token_transfers": TOKEN_TRANSFERS,
-    "rejects": REJECTS,
-    "alerts": ALERTS,
-}
+# Stored landed-block headers: one row per ingested block (also the commit marker of a
+# streamed block: it is written after the block's transactions and rejects).
+BLOCKS = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("block_hash", T.StringType()),
+    T.StructField("parent_hash", T.StringType()),
+    T.StructField("block_time", T.TimestampType()),
+    T.StructField("tx_count", T.IntegerType()),
+    T.StructField("block_bucket", T.LongType()),
+])
+
+WHALE_FEED = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("log_index", T.IntegerType()),
+    T.StructField("usdt_amount", T.DecimalType(38, 6)),
+    T.StructField("from_address", T.StringType()),
+    T.StructField("to_address", T.StringType()),
+    T.StructField("tx_hash", T.StringType()),
+    T.StructField("from_entity", T.StringType()),
+    T.StructField("to_entity", T.StringType()),
+    T.StructField("block_bucket", T.LongType()),
+])
+
+# Live aggregates maintained by the streaming jobs.
+BLOCK_ACTIVITY_LIVE = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("tx_count", T.LongType()),
+    T.StructField("gas_sum", T.DecimalType(38, 9)),
+    T.StructField("avg_gas", T.DoubleType()),
+    T.StructField("block_bucket", T.LongType()),
+])
+
+SENDER_TOTALS_LIVE = T.StructType([
+    T.StructField("wallet_address", T.StringType()),
+    T.StructField("total_transfers", T.LongType()),
+    T.StructField("total_usdt_sent", T.DecimalType(38, 6)),
+    T.StructField("key_bucket", T.IntegerType()),
+])
+
+OVERVIEW_LIVE = T.StructType([
+    T.StructField("scope", T.StringType()),
+    T.StructField("tx_count", T.LongType()),
+    T.StructField("transfer_count", T.LongType()),
+    T.StructField("volume", T.DecimalType(38, 6)),
+    T.StructField("whale_count", T.LongType()),
+])
+
+BLOCK_TRANSFER_TOTALS = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("transfer_count", T.LongType()),
+    T.StructField("volume", T.DecimalType(38, 6)),
+    T.StructField("whale_count", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+
+HOURLY_VOLUME_LIVE = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("transfer_count", T.LongType()),
+    T.StructField("volume", T.DecimalType(38, 6)),
+    T.StructField("whale_count", T.LongType()),
+    T.StructField("day", T.DateType()),
+])
+
+SENDER_BLOCK_BAND = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("from_address", T.StringType()),
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("transfer_count", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(38, 6)),
+    T.StructField("day", T.DateType()),
+])
+
+STRUCTURING_ALERTS = T.StructType([
+    T.StructField("from_address", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("transfer_count", T.LongType()),
+    T.StructField("total_amount", T.DecimalType(38, 6)),
+    T.StructField("day", T.DateType()),
+])

@@ -13,7 +13,7 @@ from .conftest import sf_dir
 
 
 def transfer_rows(spark, folder):
-    return [r.asDict() for r in jobs.ingest_token_transfers(spark, sf_dir(folder)).collect()]
+    return [r.asDict() for r in jobs.decoded_token_transfers(spark, sf_dir(folder)).collect()]
 
 
 def brute_reachability(rows, source, max_hops):
@@ -96,9 +96,9 @@ def test_keccak_and_checksum_vectors():
 def test_address_checksums_cover_every_address(spark):
     folder = sf_dir("sf0.01")
     got = jobs.address_checksums(spark, folder).collect()
-    addresses = {a for r in jobs.ingest_transactions(spark, folder).collect()
+    addresses = {a for r in jobs.decoded_transactions(spark, folder).collect()
                  for a in (r.from_address, r.to_address) if a is not None}
-    addresses |= {a for r in jobs.ingest_token_transfers(spark, folder).collect() for a in (r.from_address, r.to_address)}
+    addresses |= {a for r in jobs.decoded_token_transfers(spark, folder).collect() for a in (r.from_address, r.to_address)}
     assert {r.address for r in got} == addresses
     assert all(r.checksum_address.lower() == r.address for r in got)
     assert any(r.checksum_address != r.address for r in got)
@@ -116,11 +116,11 @@ def rank_ok(values, v, q):
 
 def test_quantiles_within_rank_bound(spark):
     folder = sf_dir("sf0.01")
-    amounts = [float(r.amount) for r in jobs.ingest_token_transfers(spark, folder).collect()]
+    amounts = [float(r.amount) for r in jobs.decoded_token_transfers(spark, folder).collect()]
     rows = jobs.transfer_size_quantiles_approx(spark, folder).collect()
     assert [r.q for r in rows] == [0.25, 0.5, 0.75, 0.9, 0.99]
     assert all(rank_ok(amounts, r.amount, r.q) for r in rows)
-    gas = [float(r.gas_price_gwei) for r in jobs.ingest_transactions(spark, folder).collect()]
+    gas = [float(r.gas_price_gwei) for r in jobs.decoded_transactions(spark, folder).collect()]
     rows = jobs.gas_price_quantiles_approx(spark, folder).collect()
     assert [r.q for r in rows] == [0.5, 0.9, 0.99]
     assert all(rank_ok(gas, r.gas_price_gwei, r.q) for r in rows)
@@ -136,7 +136,7 @@ def test_active_wallets_estimate_within_five_percent(spark):
 def test_top_senders_approx_within_one_percent(spark):
     folder = sf_dir("sf0.01")
     sums = defaultdict(float)
-    for r in jobs.ingest_token_transfers(spark, folder).collect():
+    for r in jobs.decoded_token_transfers(spark, folder).collect():
         sums[r.from_address] += float(r.amount)
     s10 = sorted(sums.values(), reverse=True)[9]
     rows = jobs.top_senders_approx(spark, folder).collect()
