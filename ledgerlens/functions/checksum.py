@@ -8,8 +8,11 @@ vectorised over NumPy rows, applied to whole Arrow batches by a pandas UDF.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,9 @@ _ROTATIONS = [
 
 _RATE_BYTES = 136  # Keccak-256: capacity 512 bits
 
+# Ship this module's code with the UDF, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _rotl(v: np.ndarray, n: int) -> np.ndarray:
     if n == 0:

@@ -9,7 +9,7 @@ disappearing, and the other records of its block are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.constants import (
@@ -33,6 +33,17 @@ TRANSFER_COLUMNS = [
 REJECT_COLUMNS = ["source", "block_number", "record_index", "tx_hash", "reason", "block_bucket"]
 
 
+def by_block(df: DataFrame, number: Column) -> DataFrame:
+    """Hash-partition raw rows on their decoded block number.
+
+    This is the one shuffle of decoding: the later de-duplication (whole rows, which
+    include the block number) and every per-block aggregate are satisfied by this
+    partitioning and add no exchange of their own. A block holds at most a few thousand
+    records, so no key is hot. It also spreads a landing of few large files over all cores.
+    """
+    return df.repartition(number)
+
+
 def block_bucket(block_number: Column) -> Column:
     """Storage partition of a block: block_number div 100000."""
     return F.floor(block_number / F.lit(BLOCKS_PER_BUCKET)).cast("bigint")
@@ -45,12 +56,17 @@ def parse_transactions(blocks: DataFrame) -> DataFrame:
     """
     # Field arrays first, so the scan reads only these nested fields (never ``input``).
     fields = ["hash", "from", "to", "value", "gasPrice"]
-    exploded = blocks.select(
-        hex_to_long(F.col("number")).alias("block_number"),
+    number = hex_to_long(F.col("number"))
+    landed = by_block(blocks, number).select(
+        number.alias("block_number"),
         F.lower(F.col("hash")).alias("block_hash"),
-        F.posexplode(F.arrays_zip(*[F.col("transactions")[f].alias(f) for f in fields]))
-        .alias("tx_index", "tx"),
-    )
+        F.arrays_zip(*[F.col("transactions")[f].alias(f) for f in fields]).alias("txs"))
+    # The copy decoding keeps: the smallest hash among the copies of a block number. The
+    # window runs inside the block partitioning above, so it adds no shuffle.
+    landed = landed.withColumn(
+        "chosen_copy", F.col("block_hash") == F.min("block_hash").over(Window.partitionBy("block_number")))
+    exploded = landed.select("block_number", "block_hash", "chosen_copy",
+                             F.posexplode("txs").alias("tx_index", "tx"))
     tx = F.col("tx")
     value_wei = hex_to_uint(tx["value"])
     gas_wei = hex_to_uint(tx["gasPrice"])
@@ -63,6 +79,7 @@ def parse_transactions(blocks: DataFrame) -> DataFrame:
     return exploded.select(
         F.col("block_number"),
         F.col("block_hash"),
+        F.col("chosen_copy"),
         F.col("tx_index").cast("int").alias("tx_index"),
         F.lower(tx["hash"]).alias("tx_hash"),
         F.lower(tx["from"]).alias("from_address"),
@@ -98,6 +115,7 @@ def parse_transfers(
     Logs failing the Transfer filter are dropped here, never rejected. Not de-duplicated.
     """
     kept = logs.where(is_token_transfer(logs, contract, topic))
+    kept = by_block(kept, hex_to_long(F.col("blockNumber")))
     sender = F.get(F.col("topics"), 1)
     recipient = F.get(F.col("topics"), 2)
     raw = hex_to_uint(F.col("data"))
@@ -133,8 +151,9 @@ def chosen_block_copies(blocks: DataFrame) -> DataFrame:
 
 
 def _keep_chosen_copy(parsed: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """Rows of the copy chosen among the parsed rows, or of the (block, hash) pairs in ``chosen``."""
     if chosen is None:
-        chosen = parsed.groupBy("block_number").agg(F.min("block_hash").alias("block_hash"))
+        return parsed.where(F.col("chosen_copy"))
     return parsed.join(chosen, ["block_number", "block_hash"], "left_semi")
 
 
@@ -173,7 +192,7 @@ def transfer_rejects_from_parsed(parsed: DataFrame) -> DataFrame:
 
 def decode_transactions(blocks: DataFrame) -> DataFrame:
     """The transactions table: one row per transaction of each distinct landed block."""
-    return transactions_from_parsed(parse_transactions(blocks), chosen_block_copies(blocks))
+    return transactions_from_parsed(parse_transactions(blocks))
 
 
 def decode_transfers(logs: DataFrame, **token) -> DataFrame:
@@ -183,8 +202,7 @@ def decode_transfers(logs: DataFrame, **token) -> DataFrame:
 
 def decode_rejects(blocks: DataFrame, logs: DataFrame, **token) -> DataFrame:
     """Every distinct malformed transaction or Transfer log, with a reason."""
-    return transaction_rejects_from_parsed(
-        parse_transactions(blocks), chosen_block_copies(blocks)).unionByName(
+    return transaction_rejects_from_parsed(parse_transactions(blocks)).unionByName(
         transfer_rejects_from_parsed(parse_transfers(logs, **token)))
 
 

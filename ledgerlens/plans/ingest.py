@@ -18,11 +18,10 @@ from ledgerlens.sources.tables import TableStore, default_store
 def ingest_blocks(blocks: DataFrame, store: TableStore, mode: str = "merge") -> None:
     """Decode landed blocks into ``transactions`` and transaction ``rejects``."""
     parsed = decode.parse_transactions(blocks).persist(StorageLevel.MEMORY_AND_DISK)
-    chosen = decode.chosen_block_copies(blocks)
     try:
         write = store.merge if mode == "merge" else store.append_new
-        write(decode.transactions_from_parsed(parsed, chosen), "transactions")
-        write(decode.transaction_rejects_from_parsed(parsed, chosen), "rejects")
+        write(decode.transactions_from_parsed(parsed), "transactions")
+        write(decode.transaction_rejects_from_parsed(parsed), "rejects")
     finally:
         parsed.unpersist()
 

@@ -19,6 +19,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +132,11 @@ class TableStore:
 
     def append_new(self, df: DataFrame, name: str) -> None:
         """Append the rows of ``df`` whose key is not stored yet (``df`` must be free of duplicate keys)."""
-        self._write(self.new_rows(df, name), name, "append")
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(self.new_rows(df, name), name, "append")
+        finally:
+            df.unpersist()
 
     def merge(self, df: DataFrame, name: str) -> None:
         """Upsert ``df`` (free of duplicate keys) on the table key.
@@ -139,6 +144,13 @@ class TableStore:
         Only partitions holding a new or changed row are rewritten; re-merging rows that
         are already stored writes nothing.
         """
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._merge(df, name)
+        finally:
+            df.unpersist()
+
+    def _merge(self, df: DataFrame, name: str) -> None:
         keys = TABLE_KEYS[name]
         cols = TABLE_SCHEMAS[name].fieldNames()
         touched = self._touched(df, name)
