@@ -8,6 +8,8 @@ the decoded tables runs the same operators over them instead (see ``ledgerlens.s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.constants import EXCHANGE_HOT_WALLET, WHALE_THRESHOLD
@@ -17,6 +19,8 @@ from ledgerlens.operators import (
 from ledgerlens.plans import ingest
 from ledgerlens.plans.chain import ChainData
 from ledgerlens.session import require_checkpoint_dir
+from ledgerlens.sources import table_sql as table_sql_source
+from ledgerlens.sources.tables import TableStore, default_store
 
 
 # ---- decoded tables -------------------------------------------------------------------
@@ -37,6 +41,17 @@ def ingest_rejects(spark: SparkSession, data_dir: str, store_root: str | None =
     return ingest.stored_rejects(spark, data_dir, store_root)
 
 
+def table_sql(spark: SparkSession, data_dir: str, query: str = table_sql_source.BLOCK_TOTALS_SQL,
+              params: Sequence | None = (0,), store_root: str | None = None) -> DataFrame:
+    """Ingest the landing into the stored tables, then run caller SQL over ``transactions`` and
+    ``token_transfers`` with ``params`` bound to its ``?`` markers (default: per-block totals)."""
+    store = TableStore(spark, store_root or default_store(spark, data_dir))
+    d = ChainData(spark, data_dir)
+    ingest.ingest_blocks(d.blocks, store)
+    ingest.ingest_logs(d.logs, store)
+    return table_sql_source.run_sql(store, query, params)
+
+
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions decoded from the landing, without storing them."""
     return ChainData(spark, data_dir).transactions
