@@ -10,6 +10,9 @@ Per micro-batch of blocks: one copy of each new block number is chosen (blocks a
 stored are dropped entirely), its transactions and rejects are appended, and its header is
 appended to ``blocks`` last, as the marker that the block is complete.
 
+Blocks and logs can also be polled from JSON-RPC endpoints (``start_rpc_ingestion``); their
+micro-batches go through the same two functions.
+
 Per micro-batch of logs: transfers and rejects are appended; whale alerts and the labelled
 whale feed are derived from the same micro-batch and appended idempotently on their own
 keys, and the newly stored alerts are handed to a notifier.
@@ -31,6 +34,7 @@ from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
 from ledgerlens.schemas import RAW_BLOCK, RAW_LOG
 from ledgerlens.session import require_checkpoint_dir
+from ledgerlens.sources.rpc import rpc_reader
 from ledgerlens.sources.tables import TableStore
 
 LIVE_TRIGGER = {"processingTime": BLOCK_INTERVAL}
@@ -146,3 +150,29 @@ def start_log_ingestion(spark: SparkSession, landing: str, store: TableStore, ch
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or LIVE_TRIGGER))
             .start())
+
+
+def start_rpc_ingestion(spark: SparkSession, endpoints: list[str], store: TableStore, checkpoint: str,
+                        registry: EntityRegistry | None = None,
+                        notifier: Callable[[DataFrame], None] | None = None,
+                        trigger: dict | None = None, threshold=WHALE_THRESHOLD,
+                        **source_options) -> list[StreamingQuery]:
+    """Poll ``endpoints`` (in fallback order) for new blocks and their Transfer logs and feed both
+    into the store as landed files would be: blocks to ``transactions``, logs to ``token_transfers``,
+    alerts and the whale feed. The RPC source must be registered (``sources.rpc.register_rpc_source``).
+    Returns the block and log queries, each with its own checkpoint under ``checkpoint``."""
+    require_checkpoint_dir(spark)
+    blocks = rpc_reader(spark, "blocks", endpoints, stream=True, **source_options).load()
+    logs = rpc_reader(spark, "logs", endpoints, stream=True, **source_options).load()
+    return [
+        (blocks.writeStream
+         .foreachBatch(lambda df, _: process_block_batch(store, df))
+         .option("checkpointLocation", f"{checkpoint}/rpc_blocks")
+         .trigger(**(trigger or LIVE_TRIGGER))
+         .start()),
+        (logs.writeStream
+         .foreachBatch(lambda df, _: process_log_batch(store, df, registry, notifier, threshold))
+         .option("checkpointLocation", f"{checkpoint}/rpc_logs")
+         .trigger(**(trigger or LIVE_TRIGGER))
+         .start()),
+    ]
