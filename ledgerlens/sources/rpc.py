@@ -1,8 +1,9 @@
 """Blocks and Transfer logs fetched from Ethereum JSON-RPC endpoints, as a Spark data source.
 
 ``RpcSource`` is a Python data source for batch (``spark.read``) and streaming
-(``spark.readStream``) reads, registered as ``ledgerlens_rpc_blocks`` and ``ledgerlens_rpc_logs``. A read covers a range of block numbers split into
-``InputPartition`` ranges of ``blocksPerPartition`` blocks, so executors fetch in parallel:
+(``spark.readStream``) reads, registered as ``ledgerlens_rpc_blocks`` and ``ledgerlens_rpc_logs``.
+A read covers a range of block numbers split into ``InputPartition`` ranges of
+``blocksPerPartition`` blocks, so executors fetch in parallel:
 ``eth_getBlockByNumber(n, true)`` per block for ``kind=blocks``, one ``eth_getLogs`` per range
 for ``kind=logs``. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
 ``schemas.RAW_LOG``), so they go through the same decoders and quarantine as landed files.
@@ -13,8 +14,8 @@ starts at the chain head (or ``startBlock``), and each micro-batch covers the bl
 since the last one; the offset is a block number, so a restart resumes after the last
 committed block.
 
-The transport is pluggable: ``register_rpc_source(spark, factory)`` binds a factory that receives the
-read options and returns ``transport(url, request, timeout) -> response``. The default posts
+The transport is pluggable: ``register_rpc_source(spark, factory)`` binds a factory that
+receives the read options and returns ``transport(url, request, timeout) -> response``. The default posts
 the request over HTTP.
 """
 
