@@ -17,6 +17,8 @@ from ledgerlens.operators.lookup import bounded_broadcast
 from ledgerlens.operators.ordering import sequence_index
 
 STRUCTURING_FLOOR = 10000
+# Transfers of a whole multiple of this many tokens (whole hundreds) count as round amounts.
+ROUND_UNIT = 100
 
 
 def _hours(headers: DataFrame) -> DataFrame:
@@ -92,6 +94,29 @@ def structuring_candidates(transfers: DataFrame, headers: DataFrame, threshold=W
                     "transfer_count", "total_amount"))
 
 
+def round_amount_transfers(transfers: DataFrame, headers: DataFrame, unit=ROUND_UNIT,
+                           min_count: int = 2) -> DataFrame:
+    """Senders who, within one clock hour of block time, send at least ``min_count`` transfers
+    of a whole positive multiple of ``unit`` tokens: how many, their volume, and the share of
+    the sender's transfers in that hour that were round.
+
+    Counted per (sender, block) first, so a hot sender is combined map-side before the join to
+    block hours and the shuffle on (sender, hour).
+    """
+    is_round = (F.col("amount") >= F.lit(unit)) & ((F.col("amount") % F.lit(unit)) == F.lit(0))
+    per_block = transfers.groupBy("from_address", "block_number").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_round).alias("rn"),
+        F.sum(F.when(is_round, F.col("amount"))).alias("rv"))
+    hourly = (per_block.join(_hours(headers), "block_number")
+              .groupBy("from_address", "hour_start")
+              .agg(F.sum("n").alias("transfer_count"), F.sum("rn").alias("round_count"),
+                   F.sum("rv").cast("decimal(38,6)").alias("round_volume")))
+    return (hourly.where(F.col("round_count") >= min_count)
+            .select("from_address", "hour_start", "transfer_count", "round_count", "round_volume",
+                    (F.col("round_count") / F.col("transfer_count")).alias("round_share")))
+
+
 def gas_volatility(transactions: DataFrame, window_blocks: int = 20) -> DataFrame:
     """Rolling mean and population standard deviation of per-block mean gas price over each
     block and the ``window_blocks - 1`` blocks with transactions just below it.

@@ -216,3 +216,20 @@ def whale_feed(transfers: DataFrame, registry: EntityRegistry, threshold=WHALE_T
     cols = ["block_number"] + (["log_index"] if keep_log_index else []) + [
         F.col("amount").alias("usdt_amount"), "from_address", "to_address", "tx_hash", "from_entity", "to_entity"]
     return (labelled.orderBy(F.desc("block_number"), F.desc("amount"), F.asc("log_index")).select(*cols))
+
+
+def contract_deployments(transactions: DataFrame, registry: EntityRegistry) -> DataFrame:
+    """Per deployer: transactions that create a contract (no recipient), the ether sent with
+    them and the blocks of the first and last one, labelled.
+
+    One hash aggregate on the deployer, combined map-side, so a factory deploying in every
+    block is summed before the shuffle.
+    """
+    created = transactions.where(F.col("to_address").isNull() | (F.col("to_address") == F.lit("")))
+    per = created.groupBy(F.col("from_address").alias("deployer")).agg(
+        F.count(F.lit(1)).alias("deployments"),
+        F.sum("value_eth").alias("value_eth"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"))
+    return (registry.with_label(per, "deployer", "deployer_label")
+            .select("deployer", "deployments", "value_eth", "first_block", "last_block", "deployer_label"))

@@ -195,6 +195,12 @@ def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.counterparty_flows(ChainData(spark, data_dir).transfers)
 
 
+def contract_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployer: contract-creating transactions, ether sent with them and block range, labelled."""
+    d = ChainData(spark, data_dir)
+    return wallets.contract_deployments(d.transactions, d.registry)
+
+
 def address_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last block of every address, with its appearances."""
     d = ChainData(spark, data_dir)
@@ -295,6 +301,12 @@ def structuring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.structuring_candidates(d.transfers, d.headers)
 
 
+def round_amount_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders sending two or more round-sized transfers (whole hundreds) within one hour."""
+    d = ChainData(spark, data_dir)
+    return timeseries.round_amount_transfers(d.transfers, d.headers)
+
+
 def gas_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling mean and spread of per-block mean gas price over 20 blocks with transactions."""
     return timeseries.gas_volatility(ChainData(spark, data_dir).transactions)

@@ -155,3 +155,15 @@ def test_hex_upper_case_landing_gives_same_rows(spark, landing, tmp_path):
     a = jobs.decoded_transactions(spark, landing)
     b = jobs.decoded_transactions(spark, folder)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_contract_deployments(spark, landing):
+    assert rows(jobs.contract_deployments(spark, landing)) == [(A, 1, Decimal("0E-18"), 100, 100, "Alpha")]
+
+
+def test_round_amount_transfers(spark, landing):
+    # All four blocks fall in one hour: A sends 120000 and 50000 (round) and 10 (not round);
+    # B has one round transfer only, and D's zero transfer is not round.
+    got = rows(jobs.round_amount_transfers(spark, landing))
+    assert [r[:1] + r[2:5] for r in got] == [(A, 3, 2, Decimal("170000"))]
+    assert got[0][5] == pytest.approx(2 / 3)
