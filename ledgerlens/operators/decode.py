@@ -1,15 +1,17 @@
 """Decoding of landed blocks and logs into the transactions, token_transfers and rejects tables.
 
-Both decoders are narrow (explode and project, no shuffle) up to one de-duplication on the
-table key, which absorbs re-landed copies: copies differ at most in hex letter case, and
-every text column is lower-cased before the key is compared. A record that fails
-validation is routed to ``rejects`` with a reason instead of failing the job or silently
-disappearing, and the other records of its block are kept.
+Each decoder shuffles once, and combines re-landed copies map-side before that shuffle, so a
+block or log landed many times never sends all its copies to one task: blocks are grouped by
+block number (one entry per distinct copy per map task), logs are de-duplicated on the whole
+row. Copies differ at most in hex letter case, and every text column is lower-cased before
+rows are compared. A record that fails validation is routed to ``rejects`` with a reason
+instead of failing the job or silently disappearing, and the other records of its block are
+kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.constants import (
@@ -33,40 +35,36 @@ TRANSFER_COLUMNS = [
 REJECT_COLUMNS = ["source", "block_number", "record_index", "tx_hash", "reason", "block_bucket"]
 
 
-def by_block(df: DataFrame, number: Column) -> DataFrame:
-    """Hash-partition raw rows on their decoded block number.
-
-    This is the one shuffle of decoding: the later de-duplication (whole rows, which
-    include the block number) and every per-block aggregate are satisfied by this
-    partitioning and add no exchange of their own. A block holds at most a few thousand
-    records, so no key is hot. It also spreads a landing of few large files over all cores.
-    """
-    return df.repartition(number)
-
-
 def block_bucket(block_number: Column) -> Column:
     """Storage partition of a block: block_number div 100000."""
     return F.floor(block_number / F.lit(BLOCKS_PER_BUCKET)).cast("bigint")
 
 
 def parse_transactions(blocks: DataFrame) -> DataFrame:
-    """One row per landed transaction, decoded, with ``defect`` NULL when it is valid.
-
-    Not de-duplicated: a block landed twice yields its transactions twice.
+    """One row per transaction of the kept copy of each landed block, decoded, with ``defect``
+    NULL when it is valid.
+
+    The kept copy of a block number is the one with the smallest lower-cased hash (every copy
+    with that hash, when several share it). Copies are combined before the one shuffle, on
+    block number: each transaction's fields are lower-cased, and a ``collect_set`` of
+    (hash, transactions) per block is merged map-side, so however many times a block was
+    landed, each map task sends one entry per distinct copy. Blocks whose number or hash does
+    not decode are left out. Rows are not de-duplicated within the kept copy.
     """
     # Field arrays first, so the scan reads only these nested fields (never ``input``).
     fields = ["hash", "from", "to", "value", "gasPrice"]
-    number = hex_to_long(F.col("number"))
-    landed = by_block(blocks, number).select(
-        number.alias("block_number"),
-        F.lower(F.col("hash")).alias("block_hash"),
-        F.arrays_zip(*[F.col("transactions")[f].alias(f) for f in fields]).alias("txs"))
-    # The copy decoding keeps: the smallest hash among the copies of a block number. The
-    # window runs inside the block partitioning above, so it adds no shuffle.
-    landed = landed.withColumn(
-        "chosen_copy", F.col("block_hash") == F.min("block_hash").over(Window.partitionBy("block_number")))
-    exploded = landed.select("block_number", "block_hash", "chosen_copy",
-                             F.posexplode("txs").alias("tx_index", "tx"))
+    zipped = F.arrays_zip(*[F.col("transactions")[f].alias(f) for f in fields])
+    normalised = F.transform(zipped, lambda t: F.struct(*[F.lower(t[f]).alias(f) for f in fields]))
+    copies = (blocks.select(hex_to_long(F.col("number")).alias("block_number"),
+                            F.lower(F.col("hash")).alias("block_hash"), normalised.alias("txs"))
+              .where(F.col("block_number").isNotNull() & F.col("block_hash").isNotNull()))
+    per_block = copies.groupBy("block_number").agg(
+        F.min("block_hash").alias("kept_hash"),
+        F.collect_set(F.struct("block_hash", "txs")).alias("copies"))
+    landed = per_block.select(
+        "block_number", F.explode(F.filter("copies", lambda c: c["block_hash"] == F.col("kept_hash"))).alias("c")
+    ).select("block_number", F.col("c.block_hash").alias("block_hash"), F.col("c.txs").alias("txs"))
+    exploded = landed.select("block_number", "block_hash", F.posexplode("txs").alias("tx_index", "tx"))
     tx = F.col("tx")
     value_wei = hex_to_uint(tx["value"])
     gas_wei = hex_to_uint(tx["gasPrice"])
@@ -79,7 +77,6 @@ def parse_transactions(blocks: DataFrame) -> DataFrame:
     return exploded.select(
         F.col("block_number"),
         F.col("block_hash"),
-        F.col("chosen_copy"),
         F.col("tx_index").cast("int").alias("tx_index"),
         F.lower(tx["hash"]).alias("tx_hash"),
         F.lower(tx["from"]).alias("from_address"),
@@ -112,10 +109,11 @@ def parse_transfers(
 ) -> DataFrame:
     """One row per landed Transfer log of the token, decoded, with ``defect`` NULL when valid.
 
-    Logs failing the Transfer filter are dropped here, never rejected. Not de-duplicated.
+    Logs failing the Transfer filter are dropped here, never rejected. Narrow (no shuffle) and
+    not de-duplicated: the whole-row ``distinct`` of the tables below combines re-landed copies
+    map-side before its shuffle, so a log landed many times costs one row per map task.
     """
     kept = logs.where(is_token_transfer(logs, contract, topic))
-    kept = by_block(kept, hex_to_long(F.col("blockNumber")))
     sender = F.get(F.col("topics"), 1)
     recipient = F.get(F.col("topics"), 2)
     raw = hex_to_uint(F.col("data"))
@@ -151,9 +149,9 @@ def chosen_block_copies(blocks: DataFrame) -> DataFrame:
 
 
 def _keep_chosen_copy(parsed: DataFrame, chosen: DataFrame | None) -> DataFrame:
-    """Rows of the copy chosen among the parsed rows, or of the (block, hash) pairs in ``chosen``."""
+    """The parsed rows (already of the kept copy), restricted to the (block, hash) pairs in ``chosen``."""
     if chosen is None:
-        return parsed.where(F.col("chosen_copy"))
+        return parsed
     return parsed.join(chosen, ["block_number", "block_hash"], "left_semi")
 
 

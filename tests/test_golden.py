@@ -167,3 +167,24 @@ def test_round_amount_transfers(spark, landing):
     got = rows(jobs.round_amount_transfers(spark, landing))
     assert [r[:1] + r[2:5] for r in got] == [(A, 3, 2, Decimal("170000"))]
     assert got[0][5] == pytest.approx(2 / 3)
+
+
+def test_block_and_log_landed_many_times(spark, landing, tmp_path):
+    # Block 100 and its first log re-delivered 300 times, every other copy in upper-case hex,
+    # spread over several files: the decoded tables equal those of a single landing.
+    from .fixtures import raw_blocks, raw_logs
+
+    def shout(record):
+        return {k: (v.upper().replace("0X", "0x") if isinstance(v, str) else v) for k, v in record.items()}
+
+    hot_block = next(b for b in raw_blocks() if b["number"] == hex(100))
+    hot_log = raw_logs()[0]
+    blocks = raw_blocks() + [hot_block if i % 2 else dict(shout(hot_block), transactions=[
+        shout(t) for t in hot_block["transactions"]]) for i in range(300)]
+    logs = raw_logs() + [hot_log if i % 2 else shout(hot_log) for i in range(300)]
+    folder = write_landing(spark, str(tmp_path / "copies"), blocks=blocks, logs=logs)
+    for decoded in (jobs.decoded_transactions, jobs.decoded_token_transfers):
+        a, b = decoded(spark, landing), decoded(spark, folder)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert rows(jobs.block_activity(spark, folder)) == rows(jobs.block_activity(spark, landing))
