@@ -4,8 +4,8 @@
 (``spark.readStream``) reads, registered as ``ledgerlens_rpc_blocks`` and ``ledgerlens_rpc_logs``.
 A read covers a range of block numbers split into ``InputPartition`` ranges of
 ``blocksPerPartition`` blocks, so executors fetch in parallel:
-``eth_getBlockByNumber(n, true)`` per block for ``kind=blocks``, one ``eth_getLogs`` per range
-for ``kind=logs``. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
+``eth_getBlockByNumber(n, true)`` per block, sent as JSON-RPC batches of ``batchSize`` calls,
+for ``kind=blocks``; one ``eth_getLogs`` per range for ``kind=logs``. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
 ``schemas.RAW_LOG``), so they go through the same decoders and quarantine as landed files.
 
 Every call tries the ``endpoints`` in order with a ``timeout`` per attempt; the first endpoint
@@ -15,8 +15,8 @@ since the last one; the offset is a block number, so a restart resumes after the
 committed block.
 
 The transport is pluggable: ``register_rpc_source(spark, factory)`` binds a factory that
-receives the read options and returns ``transport(url, request, timeout) -> response``. The default posts
-the request over HTTP.
+receives the read options and returns ``transport(url, request, timeout) -> response``, where
+a request is one JSON-RPC call or a list of them (a batch). The default posts over HTTP.
 """
 
 from __future__ import annotations
@@ -33,12 +33,14 @@ from ledgerlens.schemas import RAW_BLOCK, RAW_LOG
 SOURCE_NAME = "ledgerlens_rpc"
 DEFAULT_TIMEOUT = 10.0
 DEFAULT_BLOCKS_PER_PARTITION = 16
+# Blocks requested per JSON-RPC batch; many public endpoints cap batches at a few dozen calls.
+DEFAULT_BATCH_SIZE = 16
 
-Transport = Callable[[str, dict, float], dict]
+Transport = Callable[[str, dict | list, float], dict | list]
 
 
 class HttpTransport:
-    """Posts one JSON-RPC request to ``url`` and returns the decoded response."""
+    """Posts one JSON-RPC request (or batch) to ``url`` and returns the decoded response."""
 
     def __init__(self, options: Mapping[str, str] | None = None):
         self.options = options or {}
@@ -75,9 +77,35 @@ class RpcClient:
             return response.get("result")
         raise ConnectionError(f"no endpoint answered {method}: " + "; ".join(errors))
 
+    def call_batch(self, method: str, params_list: list[list]) -> list:
+        """One JSON-RPC batch of ``method`` calls; results in the order of ``params_list``.
+
+        An endpoint whose answer misses an item or carries an error for one is skipped as a
+        whole, so the results always come from one endpoint."""
+        if not params_list:
+            return []
+        requests = [{"jsonrpc": "2.0", "id": i, "method": method, "params": p} for i, p in enumerate(params_list)]
+        errors = []
+        for url in self.endpoints:
+            try:
+                responses = self.transport(url, requests, self.timeout)
+            except Exception as exc:  # unreachable, timed out or refused: try the next one
+                errors.append(f"{url}: {exc}")
+                continue
+            by_id = {r.get("id"): r for r in responses} if isinstance(responses, list) else {}
+            failed = [i for i in range(len(requests)) if i not in by_id or by_id[i].get("error")]
+            if failed:
+                errors.append(f"{url}: {len(failed)} of {len(requests)} calls failed")
+                continue
+            return [by_id[i].get("result") for i in range(len(requests))]
+        raise ConnectionError(f"no endpoint answered a batch of {method}: " + "; ".join(errors))
+
     def block_number(self) -> int:
         return int(self.call("eth_blockNumber", []), 16)
 
+    def blocks(self, numbers: list[int]) -> list[dict | None]:
+        return self.call_batch("eth_getBlockByNumber", [[hex(n), True] for n in numbers])
+
     def block(self, number: int) -> dict | None:
         return self.call("eth_getBlockByNumber", [hex(number), True])
 
@@ -134,6 +162,7 @@ class _RangeReading:
         self.endpoints = [u.strip() for u in self.options.get("endpoints", "").split(",") if u.strip()]
         self.timeout = float(self.options.get("timeout", DEFAULT_TIMEOUT))
         self.per_partition = int(self.options.get("blocksperpartition", DEFAULT_BLOCKS_PER_PARTITION))
+        self.batch_size = int(self.options.get("batchsize", DEFAULT_BATCH_SIZE))
         self.address = self.options.get("address", USDT_CONTRACT)
         self.topic = self.options.get("topic", TRANSFER_TOPIC)
         self.transport_factory = transport_factory
@@ -147,10 +176,11 @@ class _RangeReading:
             for log in client.logs(part.first, part.last, self.address, self.topic):
                 yield log_row(log)
             return
-        for number in range(part.first, part.last + 1):
-            block = client.block(number)
-            if block is not None:  # not produced yet or pruned: nothing to land
-                yield block_row(block)
+        for lo in range(part.first, part.last + 1, self.batch_size):
+            numbers = list(range(lo, min(lo + self.batch_size - 1, part.last) + 1))
+            for block in client.blocks(numbers):
+                if block is not None:  # not produced yet or pruned: nothing to land
+                    yield block_row(block)
 
 
 class RpcBatchReader(_RangeReading, DataSourceReader):

@@ -20,7 +20,8 @@ CONTRACT = "0xdac17f958d2ee523a2206206994597c13d831ec7"
 
 
 class FakeNode:
-    """Made up for the test: the first endpoint is down, the second answers with an error."""
+    """Made up for the test: "down" endpoints time out, "broken" ones answer with errors and
+    "partial" ones drop the last call of a batch."""
 
     calls: list = []
 
@@ -31,16 +32,22 @@ class FakeNode:
         FakeNode.calls.append(url)
         if "down" in url:
             raise TimeoutError("timed out")
+        if isinstance(request, list):
+            answers = [self.answer(url, r) for r in request]
+            return answers[:-1] if "partial" in url else answers
+        return self.answer(url, request)
+
+    def answer(self, url, request):
         if "broken" in url:
-            return {"id": 1, "error": {"code": -32000, "message": "header not found"}}
+            return {"id": request["id"], "error": {"code": -32000, "message": "header not found"}}
         method, params = request["method"], request["params"]
         if method == "eth_blockNumber":
-            return {"id": 1, "result": hex(max(CHAIN))}
+            return {"id": request["id"], "result": hex(max(CHAIN))}
         if method == "eth_getBlockByNumber":
-            return {"id": 1, "result": CHAIN.get(int(params[0], 16))}
+            return {"id": request["id"], "result": CHAIN.get(int(params[0], 16))}
         q = params[0]
         lo, hi = int(q["fromBlock"], 16), int(q["toBlock"], 16)
-        return {"id": 1, "result": [
+        return {"id": request["id"], "result": [
             {"blockNumber": hex(n), "transactionHash": f"0x{n:063x}a", "logIndex": "0x0", "address": CONTRACT,
              "topics": [TOPIC, "0x" + "1" * 64, "0x" + "2" * 64], "data": hex(10**6)}
             for n in CHAIN if lo <= n <= hi]}
@@ -61,6 +68,14 @@ def test_client_fails_when_no_endpoint_answers():
         RpcClient(ENDPOINTS[:2], FakeNode()).block(10)
 
 
+def test_batch_comes_whole_from_one_endpoint():
+    FakeNode.calls = []
+    client = RpcClient(["http://partial.invalid"] + ENDPOINTS, FakeNode())
+    assert [b and b["number"] for b in client.blocks([9, 10, 11, 12])] == [None, "0xa", "0xb", "0xc"]
+    assert FakeNode.calls == ["http://partial.invalid"] + ENDPOINTS
+    assert client.blocks([]) == []
+
+
 def test_rows_keep_odd_entries():
     row = block_row(CHAIN[10])
     assert row[0] == "0xa" and row[4][0][2] is None and row[4][1] is None
@@ -77,7 +92,7 @@ def test_split_range_covers_every_block_once():
 def test_batch_read_in_parallel_ranges(spark):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     register_rpc_source(spark, FakeNode)
-    blocks = rpc_reader(spark, "blocks", ENDPOINTS, fromBlock=9, blocksPerPartition=2).load()
+    blocks = rpc_reader(spark, "blocks", ENDPOINTS, fromBlock=9, blocksPerPartition=2, batchSize=1).load()
     assert blocks.rdd.getNumPartitions() == 2
     assert sorted(r.number for r in blocks.collect()) == ["0xa", "0xb", "0xc"]
     logs = rpc_reader(spark, "logs", ENDPOINTS, fromBlock=10, toBlock=11).load()
