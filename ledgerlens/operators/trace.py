@@ -11,7 +11,8 @@ most limit * limit rows however busy an intermediary is.
 decrease). Per address it keeps the earliest block at which some path of at most k hops
 arrives; an address can extend a path along a transfer no earlier than that block. Only
 addresses whose arrival improved are expanded in the next round (semi-naive evaluation),
-and each round's state is checkpointed to cut the lineage.
+and each round's state is checkpointed to cut the lineage; the edge list itself is
+checkpointed once, so rounds do not re-read the landing.
 """
 
 from __future__ import annotations
@@ -83,6 +84,10 @@ def reachability(transfers: DataFrame, source: str, max_hops: int = 6, checkpoin
     key = wallet_key(source)
     edges = transfers.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"),
                              F.col("block_number").alias("blk"))
+    if checkpoint:
+        # Every round joins the edges again; materialise the three columns once instead of
+        # scanning and decoding the landing in each round.
+        edges = edges.checkpoint()
     first = (edges.where(F.col("src") == F.lit(key)).where(F.col("dst") != F.lit(key))
              .groupBy(F.col("dst").alias("address")).agg(F.min("blk").alias("reach")))
     reach = first.withColumn("min_hops", F.lit(1))
