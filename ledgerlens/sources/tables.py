@@ -153,6 +153,10 @@ class TableStore:
     def _merge(self, df: DataFrame, name: str) -> None:
         keys = TABLE_KEYS[name]
         cols = TABLE_SCHEMAS[name].fieldNames()
+        if not path_exists(self.spark, self.path(name)):
+            # Nothing stored yet: every row is new and no partition has to be rebuilt.
+            self._write(df, name, "append")
+            return
         touched = self._touched(df, name)
         if not touched:
             return
