@@ -8,7 +8,7 @@ moves per-block partials, not transfers; the hour is then a second small aggrega
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.constants import WHALE_THRESHOLD
@@ -51,12 +51,10 @@ def hourly_gas_price(transactions: DataFrame, headers: DataFrame) -> DataFrame:
         F.stddev_pop(F.col("gas_price_gwei").cast("double")).alias("stddev_gas_gwei"))
 
 
-def exchange_hourly_netflow(transfers: DataFrame, headers: DataFrame, registry: DataFrame,
-                            category: str = "exchange") -> DataFrame:
-    """Per hour: token inflow to and outflow from exchange addresses, and their difference.
-
-    Transfers between two exchanges or two non-exchanges are not counted.
-    """
+def _exchange_flows(transfers: DataFrame, registry: DataFrame, category: str) -> DataFrame:
+    """Transfers into or out of the addresses of ``category`` (``inbound``/``outbound`` flags),
+    with ``exchange_address`` the end that belongs to the category. Transfers between two such
+    addresses or between two others are dropped."""
     exchanges = bounded_broadcast(registry.where(F.col("category") == F.lit(category))
                                   .select(F.lower(F.trim("address")).alias("address")).distinct())
     flagged = (transfers
@@ -66,16 +64,57 @@ def exchange_hourly_netflow(transfers: DataFrame, headers: DataFrame, registry:
                      "to_address", "left"))
     inbound = F.col("tx").isNotNull() & F.col("fx").isNull()
     outbound = F.col("fx").isNotNull() & F.col("tx").isNull()
-    per_block = (flagged.where(inbound | outbound).groupBy("block_number").agg(
-        F.sum(F.when(inbound, F.col("amount"))).alias("i"), F.count_if(inbound).alias("ic"),
-        F.sum(F.when(outbound, F.col("amount"))).alias("o"), F.count_if(outbound).alias("oc")))
+    return flagged.where(inbound | outbound).select(
+        "block_number", "amount", inbound.alias("inbound"), outbound.alias("outbound"),
+        F.when(inbound, F.col("to_address")).otherwise(F.col("from_address")).alias("exchange_address"))
+
+
+def _flow_sums() -> list:
+    inbound, outbound = F.col("inbound"), F.col("outbound")
+    return [F.sum(F.when(inbound, F.col("amount"))).alias("i"), F.count_if(inbound).alias("ic"),
+            F.sum(F.when(outbound, F.col("amount"))).alias("o"), F.count_if(outbound).alias("oc")]
+
+
+def _flow_columns(*keys: str) -> list:
+    return [*keys, "inflow", "outflow", (F.col("inflow") - F.col("outflow")).cast("decimal(38,6)").alias("netflow"),
+            "inflow_count", "outflow_count"]
+
+
+def _rolled_up() -> list:
+    return [F.coalesce(F.sum("i"), _zero_amount()).cast("decimal(38,6)").alias("inflow"),
+            F.coalesce(F.sum("o"), _zero_amount()).cast("decimal(38,6)").alias("outflow"),
+            F.sum("ic").alias("inflow_count"), F.sum("oc").alias("outflow_count")]
+
+
+def exchange_hourly_netflow(transfers: DataFrame, headers: DataFrame, registry: DataFrame,
+                            category: str = "exchange") -> DataFrame:
+    """Per hour: token inflow to and outflow from exchange addresses, and their difference.
+
+    Transfers between two exchanges or two non-exchanges are not counted.
+    """
+    flows = _exchange_flows(transfers, registry, category)
+    per_block = flows.groupBy("block_number").agg(*_flow_sums())
     hourly = per_block.join(_hours(headers), "block_number").groupBy("hour_start").agg(
-        F.coalesce(F.sum("i"), _zero_amount()).cast("decimal(38,6)").alias("inflow"),
-        F.coalesce(F.sum("o"), _zero_amount()).cast("decimal(38,6)").alias("outflow"),
-        F.sum("ic").alias("inflow_count"), F.sum("oc").alias("outflow_count"))
-    return hourly.select("hour_start", "inflow", "outflow",
-                         (F.col("inflow") - F.col("outflow")).cast("decimal(38,6)").alias("netflow"),
-                         "inflow_count", "outflow_count")
+        *_rolled_up())
+    return hourly.select(*_flow_columns("hour_start"))
+
+
+def exchange_daily_netflow(transfers: DataFrame, headers: DataFrame, registry_table: DataFrame,
+                           registry: EntityRegistry, category: str = "exchange") -> DataFrame:
+    """Per UTC day and exchange entity: token inflow, outflow, their difference and counts.
+
+    The entity is the label of the exchange end by the label rule, so addresses sharing a label
+    are one entity. Sums are taken per (block, exchange address) first, so a busy exchange is
+    combined map-side; block times and labels are joined to those partial sums only.
+    """
+    flows = _exchange_flows(transfers, registry_table, category)
+    per_block = flows.groupBy("block_number", "exchange_address").agg(*_flow_sums())
+    days = headers.select("block_number", F.to_date("block_time").alias("day"))
+    per_address = (per_block.join(days, "block_number").groupBy("day", "exchange_address")
+                   .agg(F.sum("i").alias("i"), F.sum("ic").alias("ic"), F.sum("o").alias("o"), F.sum("oc").alias("oc")))
+    labelled = registry.with_label(per_address, "exchange_address", "entity")
+    daily = labelled.groupBy("day", "entity").agg(*_rolled_up())
+    return daily.select(*_flow_columns("day", "entity"))
 
 
 def structuring_candidates(transfers: DataFrame, headers: DataFrame, threshold=WHALE_THRESHOLD,

@@ -295,6 +295,12 @@ def exchange_hourly_netflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.exchange_hourly_netflow(d.transfers, d.headers, d.registry_table)
 
 
+def exchange_daily_netflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily token inflow to and outflow from each exchange entity."""
+    d = ChainData(spark, data_dir)
+    return timeseries.exchange_daily_netflow(d.transfers, d.headers, d.registry_table, d.registry)
+
+
 def structuring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender-hours whose sub-threshold transfers add up to the whale threshold."""
     d = ChainData(spark, data_dir)

@@ -188,3 +188,12 @@ def test_block_and_log_landed_many_times(spark, landing, tmp_path):
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert rows(jobs.block_activity(spark, folder)) == rows(jobs.block_activity(spark, landing))
+
+
+def test_exchange_daily_netflow(spark, landing):
+    # A (Alpha) is the one exchange: B sends it 49999.999999, it sends 120000 to B and 50000 to
+    # C; its transfer to itself is between two exchange ends and is not counted.
+    got = rows(jobs.exchange_daily_netflow(spark, landing))
+    assert [r[1:] for r in got] == [
+        ("Alpha", Decimal("49999.999999"), Decimal("170000"), Decimal("-120000.000001"), 1, 2)]
+    assert str(got[0][0]) == "2023-11-14"
