@@ -22,9 +22,11 @@ a request is one JSON-RPC call or a list of them (a batch). The default posts ov
 from __future__ import annotations
 
 import json
+import sys
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from ledgerlens.constants import TRANSFER_TOPIC, USDT_CONTRACT
@@ -38,6 +40,9 @@ DEFAULT_BATCH_SIZE = 16
 
 Transport = Callable[[str, dict | list, float], dict | list]
 
+# Ship this module's code with the source, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class HttpTransport:
     """Posts one JSON-RPC request (or batch) to ``url`` and returns the decoded response."""
