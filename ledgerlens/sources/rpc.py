@@ -5,7 +5,8 @@
 A read covers a range of block numbers split into ``InputPartition`` ranges of
 ``blocksPerPartition`` blocks, so executors fetch in parallel:
 ``eth_getBlockByNumber(n, true)`` per block, sent as JSON-RPC batches of ``batchSize`` calls,
-for ``kind=blocks``; one ``eth_getLogs`` per range for ``kind=logs``. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
+for ``kind=blocks``; one ``eth_getLogs`` per range for ``kind=logs``, halved while endpoints
+refuse it as too large. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
 ``schemas.RAW_LOG``), so they go through the same decoders and quarantine as landed files.
 
 Every call tries the ``endpoints`` in order with a ``timeout`` per attempt; the first endpoint
@@ -57,6 +58,15 @@ class HttpTransport:
             return json.loads(resp.read().decode())
 
 
+class RpcUnavailable(ConnectionError):
+    """No endpoint answered a call; ``answered`` tells whether some endpoint replied with an
+    error (as nodes do for a log query over their result cap) rather than not at all."""
+
+    def __init__(self, message: str, answered: bool):
+        super().__init__(message)
+        self.answered = answered
+
+
 class RpcClient:
     """JSON-RPC calls with fallback across an ordered list of endpoints."""
 
@@ -69,7 +79,7 @@ class RpcClient:
 
     def call(self, method: str, params: list):
         request = {"jsonrpc": "2.0", "id": 1, "method": method, "params": params}
-        errors = []
+        errors, answered = [], False
         for url in self.endpoints:
             try:
                 response = self.transport(url, request, self.timeout)
@@ -77,10 +87,11 @@ class RpcClient:
                 errors.append(f"{url}: {exc}")
                 continue
             if response.get("error"):
+                answered = True
                 errors.append(f"{url}: {response['error']}")
                 continue
             return response.get("result")
-        raise ConnectionError(f"no endpoint answered {method}: " + "; ".join(errors))
+        raise RpcUnavailable(f"no endpoint answered {method}: " + "; ".join(errors), answered)
 
     def call_batch(self, method: str, params_list: list[list]) -> list:
         """One JSON-RPC batch of ``method`` calls; results in the order of ``params_list``.
@@ -115,8 +126,17 @@ class RpcClient:
         return self.call("eth_getBlockByNumber", [hex(number), True])
 
     def logs(self, first: int, last: int, address: str, topic: str) -> list[dict]:
+        """``eth_getLogs`` over blocks ``first`` to ``last``. When endpoints answer the range with an
+        error (nodes cap the results of one call), it is halved and each half asked again, down
+        to a single block; when none answers at all, the error is raised at once."""
         query = {"fromBlock": hex(first), "toBlock": hex(last), "address": address, "topics": [topic]}
-        return self.call("eth_getLogs", [query]) or []
+        try:
+            return self.call("eth_getLogs", [query]) or []
+        except RpcUnavailable as exc:
+            if first == last or not exc.answered:
+                raise
+        mid = (first + last) // 2
+        return self.logs(first, mid, address, topic) + self.logs(mid + 1, last, address, topic)
 
 
 def _text(value) -> str | None:

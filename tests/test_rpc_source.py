@@ -41,6 +41,8 @@ class FakeNode:
         if "broken" in url:
             return {"id": request["id"], "error": {"code": -32000, "message": "header not found"}}
         method, params = request["method"], request["params"]
+        if "capped" in url and method == "eth_getLogs" and params[0]["fromBlock"] != params[0]["toBlock"]:
+            return {"id": request["id"], "error": {"code": -32005, "message": "query returned more than 10000 results"}}
         if method == "eth_blockNumber":
             return {"id": request["id"], "result": hex(max(CHAIN))}
         if method == "eth_getBlockByNumber":
@@ -76,6 +78,20 @@ def test_batch_comes_whole_from_one_endpoint():
     assert client.blocks([]) == []
 
 
+def test_log_ranges_are_halved_when_refused_as_too_large():
+    FakeNode.calls = []
+    logs = RpcClient(["http://capped.invalid"], FakeNode()).logs(9, 12, CONTRACT, TOPIC)
+    assert [entry["blockNumber"] for entry in logs] == ["0xa", "0xb", "0xc"]
+    assert len(FakeNode.calls) == 7  # 9-12, 9-10, 9, 10, 11-12, 11, 12
+
+
+def test_unreachable_endpoints_fail_without_splitting():
+    FakeNode.calls = []
+    with pytest.raises(ConnectionError):
+        RpcClient(["http://down.invalid"], FakeNode()).logs(9, 12, CONTRACT, TOPIC)
+    assert FakeNode.calls == ["http://down.invalid"]
+
+
 def test_rows_keep_odd_entries():
     row = block_row(CHAIN[10])
     assert row[0] == "0xa" and row[4][0][2] is None and row[4][1] is None
