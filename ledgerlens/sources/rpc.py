@@ -5,8 +5,8 @@
 A read covers a range of block numbers split into ``InputPartition`` ranges of
 ``blocksPerPartition`` blocks, so executors fetch in parallel:
 ``eth_getBlockByNumber(n, true)`` per block, sent as JSON-RPC batches of ``batchSize`` calls,
-for ``kind=blocks``; one ``eth_getLogs`` per range for ``kind=logs``, halved while endpoints
-refuse it as too large. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
+for ``kind=blocks``; one ``eth_getLogs`` per range for ``kind=logs``. A batch or a log range
+that endpoints answer but refuse as too large is halved and asked again. Rows come out in the landed JSON-RPC shape (``schemas.RAW_BLOCK`` /
 ``schemas.RAW_LOG``), so they go through the same decoders and quarantine as landed files.
 
 Every call tries the ``endpoints`` in order with a ``timeout`` per attempt; the first endpoint
@@ -101,26 +101,35 @@ class RpcClient:
         if not params_list:
             return []
         requests = [{"jsonrpc": "2.0", "id": i, "method": method, "params": p} for i, p in enumerate(params_list)]
-        errors = []
+        errors, answered = [], False
         for url in self.endpoints:
             try:
                 responses = self.transport(url, requests, self.timeout)
             except Exception as exc:  # unreachable, timed out or refused: try the next one
                 errors.append(f"{url}: {exc}")
                 continue
+            answered = True
             by_id = {r.get("id"): r for r in responses} if isinstance(responses, list) else {}
             failed = [i for i in range(len(requests)) if i not in by_id or by_id[i].get("error")]
             if failed:
                 errors.append(f"{url}: {len(failed)} of {len(requests)} calls failed")
                 continue
             return [by_id[i].get("result") for i in range(len(requests))]
-        raise ConnectionError(f"no endpoint answered a batch of {method}: " + "; ".join(errors))
+        raise RpcUnavailable(f"no endpoint answered a batch of {method}: " + "; ".join(errors), answered)
 
     def block_number(self) -> int:
         return int(self.call("eth_blockNumber", []), 16)
 
     def blocks(self, numbers: list[int]) -> list[dict | None]:
-        return self.call_batch("eth_getBlockByNumber", [[hex(n), True] for n in numbers])
+        """The blocks ``numbers`` in one batch; a batch the endpoints answer but refuse (nodes cap
+        batch sizes) is halved and each half asked again, down to a single block."""
+        try:
+            return self.call_batch("eth_getBlockByNumber", [[hex(n), True] for n in numbers])
+        except RpcUnavailable as exc:
+            if len(numbers) <= 1 or not exc.answered:
+                raise
+        mid = len(numbers) // 2
+        return self.blocks(numbers[:mid]) + self.blocks(numbers[mid:])
 
     def block(self, number: int) -> dict | None:
         return self.call("eth_getBlockByNumber", [hex(number), True])

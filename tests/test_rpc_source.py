@@ -33,6 +33,8 @@ class FakeNode:
         if "down" in url:
             raise TimeoutError("timed out")
         if isinstance(request, list):
+            if "capped" in url and len(request) > 2:
+                return {"id": None, "error": {"code": -32600, "message": "batch too large"}}
             answers = [self.answer(url, r) for r in request]
             return answers[:-1] if "partial" in url else answers
         return self.answer(url, request)
@@ -85,11 +87,20 @@ def test_log_ranges_are_halved_when_refused_as_too_large():
     assert len(FakeNode.calls) == 7  # 9-12, 9-10, 9, 10, 11-12, 11, 12
 
 
+def test_block_batches_are_halved_when_refused_as_too_large():
+    FakeNode.calls = []
+    got = RpcClient(["http://capped.invalid"], FakeNode()).blocks([9, 10, 11, 12, 13])
+    assert [b and b["number"] for b in got] == [None, "0xa", "0xb", "0xc", None]
+    assert len(FakeNode.calls) == 5  # [9..13] refused, then [9, 10], [11..13] refused, [11], [12, 13]
+
+
 def test_unreachable_endpoints_fail_without_splitting():
     FakeNode.calls = []
     with pytest.raises(ConnectionError):
         RpcClient(["http://down.invalid"], FakeNode()).logs(9, 12, CONTRACT, TOPIC)
-    assert FakeNode.calls == ["http://down.invalid"]
+    with pytest.raises(ConnectionError):
+        RpcClient(["http://down.invalid"], FakeNode()).blocks([9, 10, 11, 12])
+    assert FakeNode.calls == ["http://down.invalid"] * 2
 
 
 def test_rows_keep_odd_entries():
