@@ -1,9 +1,9 @@
 """Properties over generated inputs: hex quantities decode to their exact values, and the letter
 case of an address changes neither its decoding nor its label."""
 
-from decimal import Decimal
+from decimal import Context, Decimal
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +13,7 @@ from ledgerlens.functions.hexcodec import hex_to_long, hex_to_uint, scale_down
 from ledgerlens.operators.labels import EntityRegistry
 
 MAX_EXACT = 10**38 - 1
+WIDE = Context(prec=80)  # exact for every value here; the default context keeps only 28 digits
 SETTINGS = settings(max_examples=12, deadline=None)
 
 
@@ -24,6 +25,7 @@ def recase(text: str, flips: list[bool]) -> str:
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(0, 2**130), st.integers(0, 3), st.booleans()), min_size=1, max_size=40),
        st.sampled_from([0, 6, 9, 18]))
+@example(values=[(10**28 + 1, 0, False), (MAX_EXACT, 2, True), (MAX_EXACT + 1, 0, False)], decimals=18)
 def test_hex_quantities_decode_to_their_values(spark, values, decimals):
     # Each value is written as a JSON-RPC quantity, with optional leading zeros and an upper-case
     # prefix or digits; values above 10^38 - 1 must decode to NULL, never to a wrong number.
@@ -40,7 +42,7 @@ def test_hex_quantities_decode_to_their_values(spark, values, decimals):
             assert r.raw is None
             continue
         assert r.raw == Decimal(v)
-        assert r.scaled == Decimal(v).scaleb(-decimals)
+        assert r.scaled == Decimal(v).scaleb(-decimals, context=WIDE)
         assert r.long == (v if v < 16**15 else None)
 
 
