@@ -3,8 +3,7 @@
 Alternating Large-Star and Small-Star rounds (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) contract every component into a star around its smallest
 node in O(log^2 n) rounds, whatever the diameter. Each round is a hash aggregate and a
-join on the node key; adaptive execution splits the partition of a hub node, and every
-round is checkpointed so the lineage stays short.
+join on the node key, and every round is checkpointed so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -19,25 +18,37 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """(u, m): the smallest node of u's closed neighbourhood.
+
+    Dealt out anew by m, so that the join on u reads a shuffle of its own on either side: only then
+    can adaptive execution split the partition of a hub.
+    """
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).repartition(F.col("m"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of u's closed neighbourhood."""
     sym = _symmetric(edges)
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.join(m, "u").where(F.col("v") > F.col("u"))
+    return (sym.join(_smallest_neighbour(sym), "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller-or-equal neighbours to the smallest of them."""
     sym = _symmetric(edges).where(F.col("v") <= F.col("u"))
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = _smallest_neighbour(sym)
     linked = sym.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return (linked.unionByName(m.select("u", F.col("m").alias("v")))
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True,
-                         max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and hash sum of distinct edges: equal for equal sets, whatever their order."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``u`` and ``v``. Self-loops are ignored.
@@ -46,16 +57,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     if checkpoint:
         current = current.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current))
+    before = _fingerprint(current)
+    while True:
+        current = _small_star(_large_star(current))
         if checkpoint:
-            nxt = nxt.checkpoint()
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
-        current = nxt
-        if not changed:
+            current = current.checkpoint()
+        after = _fingerprint(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
+        before = after
     # Converged: a forest of stars, each leaf (u) pointing at its root (v), the component minimum.
     parent = current.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     return (nodes.join(parent, "node", "left")
