@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, packing, page_text, quality, toxicity, vector_search
+from ledgerlens.llm import (
+    decontamination, line_dedup, near_duplicates, packing, page_text, quality, surrogates, toxicity, vector_search)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def lines_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier, and how many left it."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(documents, "removed_lines")
+
+
+# Replacements are only as secret as this key; a run over private data names its own.
+SURROGATE_KEY = "change-me"
+
+
+def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets, and how many it had."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(documents, SURROGATE_KEY, "n_entities")

@@ -158,12 +158,9 @@ def link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _crowded_links(members: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+def _crowded_links(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Links among documents that mostly consist of common passages, block by block of each long list."""
-    values = (members.where(F.col("listed") > LONG_LIST)
-              .join(crowded.where("suspect").select("set_id"), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.slice(F.sort_array(F.collect_list("value")), 1, BLOCK_VALUES).alias("values"))
-              .select("set_id", F.explode("values").alias("value")))
+    values = crowded.where("suspect").select("set_id", F.explode("values").alias("value"))
     blocks = (values.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS).alias("blocks"),
                                           F.count(F.lit(1)).alias("listed"))
               .where(F.col("listed") > 1).drop("listed"))
@@ -190,7 +187,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("listed")).where(F.col("listed") > 1)
     members = values.join(shared, "value").checkpoint()
     crowded = (members.where(F.col("listed") > LONG_LIST).groupBy("set_id")
-               .agg(F.count(F.lit(1)).alias("crowded"), F.first("n_shingles").alias("n_shingles"))
+               .agg(F.count(F.lit(1)).alias("crowded"), F.first("n_shingles").alias("n_shingles"),
+                    F.slice(F.sort_array(F.collect_list("value")), 1, BLOCK_VALUES).alias("values"))
                .withColumn("suspect", F.col("crowded") >= _least_shared(F.col("n_shingles")))).checkpoint()
     pairs = _candidates(members, crowded).checkpoint()
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
@@ -203,7 +201,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                  .join(side.withColumnsRenamed({"set_id": "b", "shingles": "of_b", "size": "n_b"}), "b")
                  .where(similar(F.size(F.array_intersect("of_a", "of_b")), F.col("n_a"), F.col("n_b")))
                  .select("a", "b"))
-    links = confirmed.union(_crowded_links(members, crowded, sets)).distinct().checkpoint()
+    links = confirmed.union(_crowded_links(crowded, sets)).distinct().checkpoint()
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     components = connected_components(linked, links.select(F.col("a").alias("u"), F.col("b").alias("v")))
     groups = (rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -215,3 +213,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept")))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, with its columns as they were."""
+    kept = near_duplicate_groups(documents).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
