@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import require_checkpoint_dir
+
 # The lexicon is fitted on at most so many labelled documents, chosen by a hash of their ids.
 FIT_DOCUMENTS = 10_000
 LEXICON_ENTRIES = 5_000
@@ -220,8 +222,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
-    # At most ``fit_documents`` rows of two numbers.
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # At most ``fit_documents`` rows of two numbers. The sample is read several times, the documents once.
+    require_checkpoint_dir(documents.sparkSession)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").repartition(32).checkpoint()
     totals = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     rate = toxic / max(toxic + clean, 1)
