@@ -1,6 +1,6 @@
 """Display texts of the dashboard and console: dollars, Gwei, counts, explorer links.
 
-``format_number`` is applied to a double: on doubles it agrees with Python's ``,.2f``,
+``format_number`` is applied to a double where that holds cents exactly: on doubles it agrees with Python's ``,.2f``,
 whereas on decimals it rounds half-cents differently.
 """
 
@@ -14,7 +14,9 @@ from ledgerlens.constants import EM_DASH, EXPLORER_TX_URL
 
 def usd_text(x: Column) -> Column:
     """'$1,234.50'; NULL stays NULL."""
-    return F.concat(F.lit("$"), F.format_number(x.cast("double"), 2))
+    # A double holds cents exactly only up to about 10^13.
+    exact = F.format_number(F.round(x.cast("decimal(38,6)"), 2), 2)
+    return F.concat(F.lit("$"), F.when(F.abs(x) < 10 ** 12, F.format_number(x.cast("double"), 2)).otherwise(exact))
 
 
 def gwei_text(x: Column) -> Column:

@@ -109,9 +109,8 @@ def parse_transfers(
 ) -> DataFrame:
     """One row per landed Transfer log of the token, decoded, with ``defect`` NULL when valid.
 
-    Logs failing the Transfer filter are dropped here, never rejected. Narrow (no shuffle) and
-    not de-duplicated: the whole-row ``distinct`` of the tables below combines re-landed copies
-    map-side before its shuffle, so a log landed many times costs one row per map task.
+    Logs failing the Transfer filter are dropped here, never rejected. Copies of a log are combined
+    map-side before the shuffle, so a log landed many times costs one row per map task.
     """
     kept = logs.where(is_token_transfer(logs, contract, topic))
     sender = F.get(F.col("topics"), 1)
@@ -123,7 +122,7 @@ def parse_transfers(
         .otherwise(hex_quantity_defect(F.col("data"), "data"))
     )
     number = hex_to_long(F.col("blockNumber"))
-    return kept.select(
+    return _one_copy_per_log(kept.select(
         number.alias("block_number"),
         hex_to_long(F.col("logIndex")).cast("int").alias("log_index"),
         F.lower(F.col("transactionHash")).alias("tx_hash"),
@@ -133,19 +132,18 @@ def parse_transfers(
         scale_down(raw, decimals).alias("amount"),
         block_bucket(number).alias("block_bucket"),
         defect.alias("defect"),
-    )
+    ))
 
 
-def chosen_block_copies(blocks: DataFrame) -> DataFrame:
-    """The copy of each landed block number that decoding keeps: the smallest lower-cased hash.
+def _one_copy_per_log(parsed: DataFrame) -> DataFrame:
+    """One row per (block_number, log_index): a valid copy before a malformed one, else the smallest.
 
-    Re-landed copies normally differ only in letter case and then share the hash; when a
-    copy carries other content, one whole copy is kept rather than a mix of both. Only
-    two header columns are read.
+    Logs whose block number or index does not decode are told apart by their transaction.
     """
-    return (blocks.select(hex_to_long(F.col("number")).alias("block_number"),
-                          F.lower(F.col("hash")).alias("block_hash"))
-            .groupBy("block_number").agg(F.min("block_hash").alias("block_hash")))
+    copy = F.struct(F.col("defect").isNotNull().alias("malformed"), *parsed.columns)
+    unnumbered = F.when(F.col("block_number").isNull() | F.col("log_index").isNull(), F.col("tx_hash"))
+    return (parsed.groupBy("block_number", "log_index", unnumbered.alias("unnumbered"))
+            .agg(F.min(copy).alias("copy")).select("copy.*").drop("malformed"))
 
 
 def _keep_chosen_copy(parsed: DataFrame, chosen: DataFrame | None) -> DataFrame:
@@ -168,7 +166,7 @@ def transactions_from_parsed(parsed: DataFrame, chosen: DataFrame | None = None)
 
 def transfers_from_parsed(parsed: DataFrame) -> DataFrame:
     """Valid parsed transfers, one row per (block_number, log_index)."""
-    return parsed.where(F.col("defect").isNull()).select(*TRANSFER_COLUMNS).distinct()
+    return parsed.where(F.col("defect").isNull()).select(*TRANSFER_COLUMNS)
 
 
 def transaction_rejects_from_parsed(parsed: DataFrame, chosen: DataFrame | None = None) -> DataFrame:

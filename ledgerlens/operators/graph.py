@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.lookup import bounded_broadcast
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -80,5 +79,5 @@ def wallet_clusters(transfers: DataFrame, checkpoint: bool = True) -> DataFrame:
     if checkpoint:
         comp = comp.checkpoint()
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (comp.join(bounded_broadcast(sizes), "component")
+    return (comp.join(sizes, "component")
             .select(F.col("node").alias("address"), F.col("component").alias("cluster_id"), "cluster_size"))

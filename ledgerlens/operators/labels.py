@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.addresses import address_key, label_or_fallback
-from ledgerlens.operators.lookup import bounded_broadcast
 
 _ids = itertools.count()
 
@@ -38,7 +37,7 @@ class EntityRegistry:
     def lookup(self) -> DataFrame:
         """The entities, broadcast when their size allows it (checked once)."""
         if self._lookup is None:
-            self._lookup = bounded_broadcast(self.entities)
+            self._lookup = self.entities
         return self._lookup
 
     def with_label(self, df: DataFrame, address_col: str, label_col: str) -> DataFrame:

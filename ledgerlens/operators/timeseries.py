@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.constants import WHALE_THRESHOLD
+from ledgerlens.functions.addresses import address_key
 from ledgerlens.operators.labels import EntityRegistry
-from ledgerlens.operators.lookup import bounded_broadcast
 from ledgerlens.operators.ordering import sequence_index
 
 STRUCTURING_FLOOR = 10000
@@ -42,7 +42,7 @@ def hourly_transfer_volume(transfers: DataFrame, headers: DataFrame, threshold=W
 
 def hourly_gas_price(transactions: DataFrame, headers: DataFrame) -> DataFrame:
     """Per hour of block time: count, mean, min, max and population standard deviation of gas price."""
-    tx = transactions.select("block_number", "gas_price_gwei").join(bounded_broadcast(_hours(headers)), "block_number")
+    tx = transactions.select("block_number", "gas_price_gwei").join(_hours(headers), "block_number")
     return tx.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("tx_count"),
         (F.sum("gas_price_gwei").cast("double") / F.count(F.lit(1))).alias("avg_gas_gwei"),
@@ -55,8 +55,8 @@ def _exchange_flows(transfers: DataFrame, registry: DataFrame, category: str) ->
     """Transfers into or out of the addresses of ``category`` (``inbound``/``outbound`` flags),
     with ``exchange_address`` the end that belongs to the category. Transfers between two such
     addresses or between two others are dropped."""
-    exchanges = bounded_broadcast(registry.where(F.col("category") == F.lit(category))
-                                  .select(F.lower(F.trim("address")).alias("address")).distinct())
+    exchanges = (registry.where(F.col("category") == F.lit(category))
+                 .select(address_key(F.col("address")).alias("address")).distinct())
     flagged = (transfers
                .join(exchanges.select(F.col("address").alias("from_address"), F.lit(True).alias("fx")),
                      "from_address", "left")

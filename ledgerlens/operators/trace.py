@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.labels import EntityRegistry
-from ledgerlens.operators.lookup import bounded_broadcast
 from ledgerlens.operators.ordering import top_k_per_group
 from ledgerlens.operators.wallets import wallet_key
 
@@ -45,11 +44,8 @@ def trace_two_hop(transfers: DataFrame, registry: EntityRegistry, source: str,
         F.col("log_index").alias("h1_log"))
     if limit is not None:
         hop1 = hop1.orderBy(F.desc("hop_1_amount"), "h1_block", "h1_log").limit(limit)
-        hop1_side = F.broadcast(hop1)  # at most `limit` rows
-    else:
-        hop1_side = bounded_broadcast(hop1)
     recipients = hop1.select(F.col("hop_1_recipient").alias("from_address")).distinct()
-    recipients = F.broadcast(recipients) if limit is not None else bounded_broadcast(recipients)
+    recipients = F.broadcast(recipients) if limit is not None else recipients
     onward = transfers.join(recipients, "from_address", "left_semi")
     if limit is not None:
         onward = top_k_per_group(onward, ["from_address"],
@@ -61,9 +57,8 @@ def trace_two_hop(transfers: DataFrame, registry: EntityRegistry, source: str,
         F.col("amount").alias("hop_2_amount"),
         F.col("block_number").alias("h2_block"),
         F.col("log_index").alias("h2_log"))
-    # Right outer join with the (small) hop-1 side broadcast: every hop-1 row is kept,
-    # and the onward transfers stream through without a shuffle.
-    paths = hop2.join(hop1_side, F.col("h2_from") == F.col("hop_1_recipient"), "right")
+    # Every hop-1 row is kept; with a limit, both sides are bounded by it.
+    paths = hop2.join(hop1, F.col("h2_from") == F.col("hop_1_recipient"), "right")
     order = [F.desc("hop_1_amount"), F.asc("h1_block"), F.asc("h1_log"),
              F.desc_nulls_last("hop_2_amount"), F.asc("h2_block"), F.asc("h2_log")]
     top = paths.orderBy(*order)
@@ -95,7 +90,7 @@ def reachability(transfers: DataFrame, source: str, max_hops: int = 6, checkpoin
         reach = reach.checkpoint()
     delta = reach.select("address", "reach")
     for hop in range(2, max_hops + 1):
-        starts = bounded_broadcast(delta.withColumnRenamed("address", "src"))
+        starts = delta.withColumnRenamed("address", "src")
         arrivals = (edges.join(starts, "src")
                     .where((F.col("blk") >= F.col("reach")) & (F.col("dst") != F.lit(key)))
                     .groupBy(F.col("dst").alias("address")).agg(F.min("blk").alias("new_reach")))

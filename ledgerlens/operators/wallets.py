@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerlens.constants import WHALE_THRESHOLD
 from ledgerlens.functions.addresses import address_key
 from ledgerlens.operators.labels import EntityRegistry
-from ledgerlens.operators.lookup import bounded_broadcast
 
 ZERO_AMOUNT = "CAST(0 AS DECIMAL(38,6))"
 
@@ -177,7 +176,7 @@ def entity_activity(transactions: DataFrame, transfers: DataFrame, registry: Dat
     The facts are first cut to registry addresses with a size-checked broadcast semi-join,
     so only entity rows reach the aggregation shuffle.
     """
-    keys = bounded_broadcast(registry.select(address_key(F.col("address")).alias("address")).distinct())
+    keys = registry.select(address_key(F.col("address")).alias("address")).distinct()
     flows = _flow_sides(transfers).join(keys, "address", "left_semi").groupBy("address").agg(
         F.count_if(~F.col("inbound")).alias("sent_count"),
         F.sum(F.when(~F.col("inbound"), F.col("amount"))).alias("sent_amount"),

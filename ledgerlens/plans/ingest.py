@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import decode
 from ledgerlens.plans.chain import ChainData
-from ledgerlens.sources.tables import TableStore, default_store
+from ledgerlens.sources.tables import TableStore, new_store
 
 
 def ingest_blocks(blocks: DataFrame, store: TableStore, mode: str = "merge") -> None:
@@ -39,21 +39,21 @@ def ingest_logs(logs: DataFrame, store: TableStore, mode: str = "merge", **token
 
 def stored_transactions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Ingest the landing's blocks into the store (idempotently) and return the stored table."""
-    store = TableStore(spark, store_root or default_store(spark, data_dir))
+    store = TableStore(spark, store_root or new_store(spark))
     ingest_blocks(ChainData(spark, data_dir).blocks, store)
     return store.read("transactions")
 
 
 def stored_token_transfers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Ingest the landing's logs into the store (idempotently) and return the stored table."""
-    store = TableStore(spark, store_root or default_store(spark, data_dir))
+    store = TableStore(spark, store_root or new_store(spark))
     ingest_logs(ChainData(spark, data_dir).logs, store)
     return store.read("token_transfers")
 
 
 def stored_rejects(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Ingest blocks and logs into the store and return the rejects table (without its partition column)."""
-    store = TableStore(spark, store_root or default_store(spark, data_dir))
+    store = TableStore(spark, store_root or new_store(spark))
     d = ChainData(spark, data_dir)
     ingest_blocks(d.blocks, store)
     ingest_logs(d.logs, store)

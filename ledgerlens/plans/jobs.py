@@ -20,7 +20,7 @@ from ledgerlens.plans import ingest
 from ledgerlens.plans.chain import ChainData
 from ledgerlens.session import require_checkpoint_dir
 from ledgerlens.sources import table_sql as table_sql_source
-from ledgerlens.sources.tables import TableStore, default_store
+from ledgerlens.sources.tables import TableStore, new_store
 
 
 # ---- decoded tables -------------------------------------------------------------------
@@ -45,7 +45,7 @@ def table_sql(spark: SparkSession, data_dir: str, query: str = table_sql_source.
               params: Sequence | None = (0,), store_root: str | None = None) -> DataFrame:
     """Ingest the landing into the stored tables, then run caller SQL over ``transactions`` and
     ``token_transfers`` with ``params`` bound to its ``?`` markers (default: per-block totals)."""
-    store = TableStore(spark, store_root or default_store(spark, data_dir))
+    store = TableStore(spark, store_root or new_store(spark))
     d = ChainData(spark, data_dir)
     ingest.ingest_blocks(d.blocks, store)
     ingest.ingest_logs(d.logs, store)

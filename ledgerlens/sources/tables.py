@@ -15,8 +15,6 @@ A table that has never been written reads as an empty DataFrame with its fixed s
 
 from __future__ import annotations
 
-import hashlib
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -57,11 +55,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def default_store(spark: SparkSession, data_dir: str) -> str:
-    """A store folder for the landing ``data_dir`` inside the session's warehouse folder."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{warehouse.rstrip('/')}/ledgerlens_{tag}"
+def new_store(spark: SparkSession) -> str:
+    """A store folder of its own on shared storage, for a job that names none.
+
+    Jobs that run at once must not write one store: each table takes one writer at a time.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared.rstrip('/')}/ledgerlens-store-{uuid.uuid4().hex}"
 
 
 class TableStore:

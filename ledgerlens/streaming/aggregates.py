@@ -120,7 +120,7 @@ def refresh_hourly_volume(store: TableStore, touched: DataFrame, threshold=WHALE
 
 def refresh_structuring(store: TableStore, touched: DataFrame, threshold=WHALE_THRESHOLD,
                         floor=STRUCTURING_FLOOR, min_count: int = 3) -> None:
-    """Recompute sub-threshold sender totals of ``touched`` blocks and raise new hourly candidates once."""
+    """Recompute sub-threshold sender totals of ``touched`` blocks and bring the hourly candidates up to date."""
     touched = touched.select("block_number", "block_bucket").distinct()
     buckets = [r[0] for r in touched.select("block_bucket").distinct().collect()]
     if not buckets:
@@ -144,7 +144,8 @@ def refresh_structuring(store: TableStore, touched: DataFrame, threshold=WHALE_T
                     F.sum("total_amount").cast("decimal(38,6)").alias("total_amount")))
     candidates = (windows.where((F.col("transfer_count") >= min_count) & (F.col("total_amount") >= F.lit(threshold)))
                   .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))
-    store.append_new(candidates, "structuring_alerts")
+    # Transfers that landed late change the totals of a window already reported.
+    store.merge(candidates, "structuring_alerts")
 
 
 def start_hourly_volume(store: TableStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

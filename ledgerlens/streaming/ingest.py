@@ -111,11 +111,12 @@ def process_log_batch(store: TableStore, batch: DataFrame, registry: EntityRegis
         try:
             store.append_new(transfers, "token_transfers")
             store.append_new(decode.transfer_rejects_from_parsed(parsed), "rejects")
-            # Materialised before the append, so the notifier gets exactly the rows stored now.
+            # Materialised before the append, so the notifier gets exactly the rows stored now. An
+            # alert counts as delivered once stored: if the notifier fails, the retried batch sends it.
             fresh = store.new_rows(whale_alerts(transfers, threshold), "alerts").checkpoint()
-            store.append(fresh, "alerts")
             if notifier is not None and not fresh.isEmpty():
                 notifier(fresh)
+            store.append(fresh, "alerts")
             if registry is not None:
                 store.append_new(labelled_whales(transfers, registry, threshold), "whale_feed")
         finally:

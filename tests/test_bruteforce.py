@@ -5,9 +5,14 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerlens.constants import EXCHANGE_HOT_WALLET
+from pyspark.sql import functions as F
+
+from ledgerlens.constants import EXCHANGE_HOT_WALLET, TRANSFER_TOPIC, USDT_CONTRACT
 from ledgerlens.functions.checksum import checksum_addresses, keccak256
+from ledgerlens.functions.formatting import usd_text
+from ledgerlens.operators import decode
 from ledgerlens.plans import jobs
+from ledgerlens.schemas import RAW_LOG
 
 from .conftest import sf_dir
 
@@ -144,3 +149,42 @@ def test_top_senders_approx_within_one_percent(spark):
     for r in rows:
         assert sums[r.wallet_address] >= 0.99 * s10
         assert abs(r.total_usdt_sent_estimate - sums[r.wallet_address]) <= 0.01 * sums[r.wallet_address]
+
+
+def test_two_hop_paths(spark):
+    rows = transfer_rows(spark, "sf0.001")
+    wallet = EXCHANGE_HOT_WALLET
+    onward = defaultdict(list)
+    for r in rows:
+        onward[r["from_address"]].append(r)
+    first = sorted(onward[wallet], key=lambda r: (-r["amount"], r["block_number"], r["log_index"]))
+    paths = []
+    for one in first:
+        seconds = sorted(onward[one["to_address"]], key=lambda r: (-r["amount"], r["block_number"], r["log_index"]))
+        paths += [(one["to_address"], one["amount"], two["to_address"], two["amount"]) for two in seconds] or [
+            (one["to_address"], one["amount"], None, None)]
+    got = jobs.trace_two_hop(spark, sf_dir("sf0.001"), source=wallet, limit=50).collect()
+    assert [tuple(r[1:5]) for r in got] == paths[:50]
+
+
+def test_a_log_with_differing_copies_counts_once(spark, landing_logs):
+    logs = landing_logs([("0x64", "0x0", "0xa", "0x" + "0" * 63 + "5"), ("0x64", "0x0", "0xa", "0x" + "0" * 63 + "7"),
+                         ("0x64", "0x1", "0xa", "0x"), ("0x64", "0x1", "0xa", "0x" + "0" * 63 + "9"),
+                         ("0x64", "0x2", "0xa", "0x")])
+    parsed = decode.parse_transfers(logs)
+    assert sorted(r.log_index for r in decode.transfers_from_parsed(parsed).collect()) == [0, 1]
+    assert [r.record_index for r in decode.transfer_rejects_from_parsed(parsed).collect()] == [2]
+
+
+@pytest.fixture()
+def landing_logs(spark):
+    def build(logs):
+        topics = [TRANSFER_TOPIC, "0x" + "0" * 24 + "a" * 40, "0x" + "0" * 24 + "b" * 40]
+        return spark.createDataFrame(
+            [(block, "0xb", tx, "0x0", index, USDT_CONTRACT, topics, data) for block, index, tx, data in logs], RAW_LOG)
+    return build
+
+
+def test_large_sums_keep_their_cents(spark):
+    row = spark.sql("SELECT CAST('123456789012345678.91' AS DECIMAL(38,6)) AS x").select(usd_text(F.col("x"))).first()
+    assert row[0] == "$123,456,789,012,345,678.91"

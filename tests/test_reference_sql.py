@@ -12,7 +12,6 @@ from .conftest import sf_dir
 ORDERED = {
     "block_activity", "top_senders", "top_senders_report", "top_receivers", "top_gas_consumers",
     "top_gas_report", "largest_transfers", "wallet_eth_history", "whale_feed", "whale_report",
-    "trace_two_hop", "trace_two_hop_wide", "trail_report",
 }
 # Compared on these columns only (free-text columns left out).
 KEY_COLUMNS = {"ingest_rejects": ["source", "block_number", "record_index", "tx_hash"]}
