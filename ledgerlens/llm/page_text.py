@@ -107,15 +107,14 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for mass, first, last in passages if mass >= least for text in texts[first:last] if text)
 
 
-@F.pandas_udf("string")
 def _main_texts(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for html in pages:
-        yield html.map(main_text, na_action=None).astype(object)
+        yield html.map(main_text).astype(object)
 
 
 def extract_main_text(html: Column) -> Column:
     """The main text of a column of raw pages."""
-    return _main_texts(F.coalesce(html, F.lit("")))
+    return F.pandas_udf(_main_texts, "string")(F.coalesce(html, F.lit("")))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

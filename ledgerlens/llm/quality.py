@@ -85,11 +85,12 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     """
     junk = np.where((patterns == JUNK).any(axis=1), 0.9, 0.02)
     chosen = np.eye(3)[patterns]  # pattern, labeller, vote
-    expected = np.array([[[0.70, 0.29, 0.01]], [[0.35, 0.35, 0.30]]])
+    expected = np.array([[[0.70, 0.29, 0.01]], [[0.60, 0.10, 0.30]]])
     for _ in range(rounds):
         weights = np.stack([(1 - junk) * counts, junk * counts])
         prior = (weights[1].sum() + 1) / (counts.sum() + 20)
-        # Worth a twentieth of the documents: labellers rarely call a fine document junk.
+        # Worth a twentieth of the documents: labellers rarely call a fine document junk, and each knows
+        # one kind of junk and finds the others fine.
         rates = np.einsum("cp,plv->clv", weights, chosen) + counts.sum() / 20 * expected
         rates /= rates.sum(axis=2, keepdims=True)
         junk = posterior(patterns, prior, rates)
