@@ -28,10 +28,12 @@ JUNK_LIMIT = 0.5
 
 FINE, SILENT, JUNK = 0, 1, 2
 
+# Each kind of junk is known to two labellers at least, or the label model could not tell who is right.
 # Per labeller: its measure, and the limits beyond which it calls a text junk or fine.
 LABELLERS = {
     "symbols": (0.08, 0.02),  # share of characters that are neither letters, digits nor common punctuation
     "capitals": (0.3, 0.1),  # share of letters
+    "shouted": (0.4, 0.1),  # share of words in capitals
     "separators": (0.2, 0.02),  # bars and tabs per word
     "marks": (0.09, 0.05),  # share of characters that are any punctuation
     "sameness": (0.4, 0.25),  # 1 / (distinct words / square root of words)
@@ -63,8 +65,9 @@ def measure(text: str) -> tuple[int, np.ndarray]:
     letters, capitals, chars, symbols, separators, marks = histogram @ _BYTE_GROUPS
     repeats = count >= LEAST_WORDS_REPEATED
     return count, np.array([
-        symbols / max(chars, 1), capitals / max(letters, 1), separators / max(count, 1), marks / max(chars, 1),
-        count ** 0.5 / distinct if repeats else 0.0, count / distinct if repeats else 1.0])
+        symbols / max(chars, 1), capitals / max(letters, 1),
+        sum(map(str.isupper, words)) / max(count, 1), separators / max(count, 1),
+        marks / max(chars, 1), count ** 0.5 / distinct if repeats else 0.0, count / distinct if repeats else 1.0])
 
 
 _JUNK_FROM, _FINE_BELOW = np.array(list(LABELLERS.values())).T
