@@ -3,7 +3,7 @@
 Lines are normalised to lower-case letters and digits with single spaces. Equal ones are one line.
 Each gets a 64-bit SimHash of its words; lines whose SimHashes differ in at most three bits agree in
 two of five blocks of bits, so they meet in a join on one of the ten pairs of blocks. What meets is
-compared by edit distance, and similar lines form connected groups. The first occurrence of a
+compared by edit distance if it shares a quarter of its words, and similar lines form connected groups. The first occurrence of a
 group, by doc_id and position, stays; the others leave their documents.
 
 Defined cases: blank lines and lines without letters or digits stay where they are; a text whose
@@ -24,40 +24,50 @@ from ledgerlens.session import require_checkpoint_dir
 
 LEAST_SIMILARITY = 0.9
 DIFFERING_BITS = 3
+LEAST_SHARED_WORDS = 0.25
 # First bit and width of each block.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " ")))
+def normalised(text: Column) -> Column:
+    """Lower-case letters and digits with single spaces between words; line ends stay."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
 
 
-def numbered_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_id, at, line, line_id) for every line with letters or digits."""
-    return (documents.where("doc_id IS NOT NULL")
-            .select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("line", normalised(F.col("line"))).where("line <> ''")
-            .withColumn("line_id", F.xxhash64("line")))
+def simhash(words: Column) -> Column:
+    """The SimHash of an array of word hashes: each bit is set where at least half of them set it.
+
+    A long holds a counter for every eighth bit, so eight sums count all 64. Counters are wider in
+    lines of more words.
+    """
 
+    def counted(width: int) -> Column:
+        ones = F.lit(sum(1 << at for at in range(0, 64, width)))
+        # Lifts a counter's second-highest bit exactly where half of the words are reached.
+        lift = F.lit(1 << (width - 2)) - F.floor((F.size(words) + 1) / 2)
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """(line_id, simhash) of every distinct line: each bit is set where half of its words' hashes set it.
+        def bits(first: int) -> Column:
+            total = F.aggregate(words, F.lit(0).cast("long"), lambda sum_, word: (
+                sum_ + F.shiftrightunsigned(word, first).bitwiseAND(ones)))
+            return F.shiftleft(F.shiftrightunsigned(total + lift * ones, width - 2).bitwiseAND(ones), first)
 
-    Bits are counted by summing words, two 32-bit counters to a number. A line that occurs often is
-    counted as often, which changes no majority.
-    """
-    words = lines.select("line_id", F.explode(F.split("line", " ")).alias("word")).select(
-        "line_id", F.xxhash64("word").alias("hash"))
-    low = F.lit(1 << 32 | 1)
-    counted = words.groupBy("line_id").agg(F.count(F.lit(1)).alias("words"), *(
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(low)).alias(f"count_{bit}") for bit in range(32)))
+        return reduce(Column.bitwiseOR, map(bits, range(width)))
 
-    def is_set(count: Column, bit: int) -> Column:
-        return F.shiftleft((count * 2 >= F.col("words")).cast("long"), bit)
+    return (F.when(F.size(words) <= (1 << 7) - 2, counted(8))
+            .when(F.size(words) <= (1 << 15) - 2, counted(16)).otherwise(counted(32)))
 
-    bits = [is_set(F.col(f"count_{bit}").bitwiseAND(F.lit((1 << 32) - 1)), bit) for bit in range(32)]
-    bits += [is_set(F.shiftrightunsigned(f"count_{bit}", 32), bit + 32) for bit in range(32)]
-    return counted.select("line_id", reduce(Column.bitwiseOR, bits).alias("simhash"))
+
+def hashed_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_id, at, line_id, simhash) for every line with letters or digits."""
+    # Hashed before its lines are exploded, a text isn't copied beside each of them. The outer form keeps
+    # the optimizer from normalising each text once more for a filter on its lines.
+    return (documents.where("doc_id IS NOT NULL")
+            .select("doc_id", F.xxhash64("text").alias("text_id"), F.split(normalised(F.col("text")), "\n").alias("lines"))
+            .select("doc_id", "text_id", F.posexplode_outer("lines").alias("at", "line"))
+            .withColumn("line", F.trim("line")).where("line <> ''")
+            .select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"),
+                    F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
+            .select("doc_id", "text_id", "at", "line_id", simhash(F.col("words")).alias("simhash")))
 
 
 def close_simhashes(hashes: DataFrame) -> DataFrame:
@@ -76,16 +86,32 @@ def close_simhashes(hashes: DataFrame) -> DataFrame:
             .select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct())
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """(line_id, group) of the distinct lines that are similar to another one."""
-    pairs = close_simhashes(simhashes(lines)).checkpoint()
+def _texts(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """(line_id, line): the normalised lines at ``places`` (line_id, first)."""
+    wanted = (places.groupBy(F.col("first.doc_id").alias("_doc_id"), F.col("first.text_id").alias("_text_id"))
+              .agg(F.collect_list(F.struct("line_id", "first.at")).alias("_wanted"))).checkpoint()
+    found = documents.select("doc_id", "text").join(
+        wanted, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id")))
+    lines = F.transform("_wanted", lambda place: F.struct(
+        place.line_id.alias("line_id"), F.get("_lines", place["at"]).alias("line")))
+    return (found.select("_wanted", F.split("text", "\n").alias("_lines"))
+            .select(F.inline_outer(lines)).groupBy("line_id").agg(F.first("line").alias("line"))
+            .select("line_id", F.trim(normalised(F.col("line"))).alias("line")))
+
+
+def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line_id, group) of the distinct ``lines`` (line_id, simhash, first) that are similar to another one."""
+    pairs = close_simhashes(lines).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = (lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
-             .groupBy("line_id").agg(F.first("line").alias("line")).checkpoint())
-    longer = F.greatest(F.length("line_a"), F.length("line_b"))
+    texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
+    allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - LEAST_SIMILARITY)).cast("int")
+    words_a, words_b = F.array_distinct(F.split("line_a", " ")), F.array_distinct(F.split("line_b", " "))
+    # Lines that agree in little but their most frequent word have close SimHashes too.
+    alike = F.size(F.array_intersect(words_a, words_b)) >= LEAST_SHARED_WORDS * F.least(F.size(words_a), F.size(words_b))
+    edits = F.when(alike, F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)).otherwise(-1)
     links = (pairs.join(texts.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
              .join(texts.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b")
-             .where(F.levenshtein("line_a", "line_b") <= longer * (1 - LEAST_SIMILARITY))
+             .where(edits >= 0)
              .select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint())
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return connected_components(nodes, links).select(F.col("node").alias("line_id"), F.col("component").alias("group"))
@@ -94,11 +120,11 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_id, repeated): the positions of each document's lines that occur earlier, from 0."""
     require_checkpoint_dir(documents.sparkSession)
-    lines = numbered_lines(documents)
-    places = lines.select("doc_id", "text_id", "at", "line_id")
-    firsts = places.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("times"))
-    grouped = (firsts.join(similar_lines(lines), "line_id", "left")
+    places = hashed_lines(documents).checkpoint()
+    lines = places.groupBy("line_id").agg(
+        F.min(F.struct("doc_id", "at", "text_id")).alias("first"), F.first("simhash").alias("simhash"),
+        F.count(F.lit(1)).alias("times")).checkpoint()
+    grouped = (lines.join(similar_lines(documents, lines), "line_id", "left")
                .where((F.col("times") > 1) | F.col("group").isNotNull())
                .withColumn("group", F.coalesce("group", "line_id"))).checkpoint()
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))

@@ -104,10 +104,19 @@ def test_lines_stay_at_their_first_occurrence(spark):
     got = line_dedup.without_repeated_lines(documents, "removed").orderBy("doc_id").collect()
     assert [(r.text, r.removed) for r in got] == [
         (None, 0), ("", 0), (texts[2], 0), ("other\n\n***", 1), ("", 1), (texts[5], 0)]
-    lines = line_dedup.numbered_lines(table(spark, [line, edited]))
-    hashes = [r.simhash for r in line_dedup.simhashes(lines).collect()]
+    lines = line_dedup.hashed_lines(table(spark, [line, edited]))
+    hashes = [r.simhash for r in lines.collect()]
     near = bin((hashes[0] ^ hashes[1]) & (1 << 64) - 1).count("1") <= line_dedup.DIFFERING_BITS
-    assert line_dedup.close_simhashes(line_dedup.simhashes(lines)).count() == near
+    assert line_dedup.close_simhashes(lines).count() == near
+
+
+@pytest.mark.parametrize("words", [1, 2, 7, 126, 127, 300, 33_000])
+def test_simhash_is_the_majority_of_word_hashes(spark, words):
+    rng = random.Random(words)
+    hashes = [rng.getrandbits(64) - (1 << 63) for _ in range(words)]
+    rows = spark.createDataFrame([(hashes,)], "words array<long>")
+    got = rows.select(line_dedup.simhash(rows.words)).first()[0] & (1 << 64) - 1
+    assert got == sum((2 * sum(h >> bit & 1 for h in hashes) >= words) << bit for bit in range(64))
 
 
 def test_sequences_hold_every_token_once(spark):
