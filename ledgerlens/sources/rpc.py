@@ -10,7 +10,8 @@ that endpoints answer but refuse as too large is halved and asked again. Rows co
 ``schemas.RAW_LOG``), so they go through the same decoders and quarantine as landed files.
 
 Every call tries the ``endpoints`` in order with a ``timeout`` per attempt; the first endpoint
-that answers wins, so a node that goes down mid-run is skipped on the next call. A stream
+that answers wins, so a node that goes down mid-run is skipped on the next call. Ranges are read
+only from endpoints that have reached their last block, and a block that none has fails the task, unless ``failOnDataLoss`` is false. A stream
 starts at the chain head (or ``startBlock``), and each micro-batch covers the blocks produced
 since the last one; the offset is a block number, so a restart resumes after the last
 committed block.
@@ -67,6 +68,10 @@ class RpcUnavailable(ConnectionError):
         self.answered = answered
 
 
+class NotFound(RpcUnavailable):
+    """Every endpoint answered, and none has what was asked for."""
+
+
 class RpcClient:
     """JSON-RPC calls with fallback across an ordered list of endpoints."""
 
@@ -77,9 +82,28 @@ class RpcClient:
         self.transport = transport
         self.timeout = timeout
 
-    def call(self, method: str, params: list):
+    def reached(self, number: int) -> RpcClient:
+        """A client of the endpoints that already have block ``number``; those behind would answer
+        with missing blocks or too few logs."""
+        ready, errors = [], []
+        for url in self.endpoints:
+            try:
+                head = RpcClient([url], self.transport, self.timeout).block_number()
+            except Exception as exc:  # unreachable, refused or not a number: leave it out
+                errors.append(str(exc))
+                continue
+            if head >= number:
+                ready.append(url)
+            else:
+                errors.append(f"{url}: at block {head}")
+        if not ready:
+            raise RpcUnavailable(f"no endpoint has reached block {number}: " + "; ".join(errors), False)
+        return RpcClient(ready, self.transport, self.timeout)
+
+    def call(self, method: str, params: list, required: bool = False):
+        """The first endpoint's result; with ``required``, a null result counts as no answer."""
         request = {"jsonrpc": "2.0", "id": 1, "method": method, "params": params}
-        errors, answered = [], False
+        errors, answered, empty = [], False, 0
         for url in self.endpoints:
             try:
                 response = self.transport(url, request, self.timeout)
@@ -90,7 +114,13 @@ class RpcClient:
                 answered = True
                 errors.append(f"{url}: {response['error']}")
                 continue
+            if required and response.get("result") is None:
+                answered, empty = True, empty + 1
+                errors.append(f"{url}: no result")
+                continue
             return response.get("result")
+        if empty == len(self.endpoints):
+            raise NotFound(f"no endpoint has a result of {method} for {params}: " + "; ".join(errors), answered)
         raise RpcUnavailable(f"no endpoint answered {method}: " + "; ".join(errors), answered)
 
     def call_batch(self, method: str, params_list: list[list]) -> list:
@@ -131,8 +161,9 @@ class RpcClient:
         mid = len(numbers) // 2
         return self.blocks(numbers[:mid]) + self.blocks(numbers[mid:])
 
-    def block(self, number: int) -> dict | None:
-        return self.call("eth_getBlockByNumber", [hex(number), True])
+    def block(self, number: int) -> dict:
+        """Block ``number`` from the first endpoint that has it; an error if none does."""
+        return self.call("eth_getBlockByNumber", [hex(number), True], required=True)
 
     def logs(self, first: int, last: int, address: str, topic: str) -> list[dict]:
         """``eth_getLogs`` over blocks ``first`` to ``last``. When endpoints answer the range with an
@@ -199,22 +230,27 @@ class _RangeReading:
         self.batch_size = int(self.options.get("batchsize", DEFAULT_BATCH_SIZE))
         self.address = self.options.get("address", USDT_CONTRACT)
         self.topic = self.options.get("topic", TRANSFER_TOPIC)
+        self.fail_on_data_loss = self.options.get("failondataloss", "true").lower() != "false"
         self.transport_factory = transport_factory
 
     def client(self) -> RpcClient:
         return RpcClient(self.endpoints, self.transport_factory(self.options), self.timeout)
 
     def fetch(self, part: BlockRange) -> Iterator[tuple]:
-        client = self.client()
+        client = self.client().reached(part.last)
         if self.kind == "logs":
             for log in client.logs(part.first, part.last, self.address, self.topic):
                 yield log_row(log)
             return
         for lo in range(part.first, part.last + 1, self.batch_size):
             numbers = list(range(lo, min(lo + self.batch_size - 1, part.last) + 1))
-            for block in client.blocks(numbers):
-                if block is not None:  # not produced yet or pruned: nothing to land
-                    yield block_row(block)
+            for number, block in zip(numbers, client.blocks(numbers)):
+                # The offset moves past this range, so a missing block is asked of every endpoint.
+                try:
+                    yield block_row(client.block(number) if block is None else block)
+                except NotFound:
+                    if self.fail_on_data_loss:
+                        raise
 
 
 class RpcBatchReader(_RangeReading, DataSourceReader):

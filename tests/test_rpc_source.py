@@ -5,7 +5,8 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from ledgerlens.sources.rpc import RpcClient, block_row, log_row, register_rpc_source, rpc_reader, split_range
+from ledgerlens.sources.rpc import (
+    BlockRange, RpcBatchReader, RpcClient, block_row, log_row, register_rpc_source, rpc_reader, split_range)
 
 # Made up for the test: a three-block chain with one malformed transaction entry and one
 # Transfer log per block.
@@ -20,8 +21,9 @@ CONTRACT = "0xdac17f958d2ee523a2206206994597c13d831ec7"
 
 
 class FakeNode:
-    """Made up for the test: "down" endpoints time out, "broken" ones answer with errors and
-    "partial" ones drop the last call of a batch."""
+    """Made up for the test: "down" endpoints time out, "broken" ones answer with errors,
+    "partial" ones drop the last call of a batch, "lagging" ones are a block behind and
+    "pruned" ones lack block 11."""
 
     calls: list = []
 
@@ -46,8 +48,10 @@ class FakeNode:
         if "capped" in url and method == "eth_getLogs" and params[0]["fromBlock"] != params[0]["toBlock"]:
             return {"id": request["id"], "error": {"code": -32005, "message": "query returned more than 10000 results"}}
         if method == "eth_blockNumber":
-            return {"id": request["id"], "result": hex(max(CHAIN))}
+            return {"id": request["id"], "result": hex(max(CHAIN) - ("lagging" in url))}
         if method == "eth_getBlockByNumber":
+            if "pruned" in url and params[0] == "0xb":
+                return {"id": request["id"], "result": None}
             return {"id": request["id"], "result": CHAIN.get(int(params[0], 16))}
         q = params[0]
         lo, hi = int(q["fromBlock"], 16), int(q["toBlock"], 16)
@@ -103,6 +107,28 @@ def test_unreachable_endpoints_fail_without_splitting():
     assert FakeNode.calls == ["http://down.invalid"] * 2
 
 
+def fetched(kind, endpoints, first=10, last=12, **options):
+    reader = RpcBatchReader({"kind": kind, "endpoints": ",".join(endpoints), **options}, FakeNode)
+    return [row[0] for row in reader.fetch(BlockRange(first, last))]
+
+
+def test_no_block_is_skipped():
+    assert fetched("blocks", ["http://lagging.invalid", "http://good.invalid"]) == ["0xa", "0xb", "0xc"]
+    assert fetched("blocks", ["http://pruned.invalid", "http://good.invalid"]) == ["0xa", "0xb", "0xc"]
+    with pytest.raises(ConnectionError, match="no result"):
+        fetched("blocks", ["http://pruned.invalid"])
+    assert fetched("blocks", ["http://pruned.invalid"], failOnDataLoss="false") == ["0xa", "0xc"]
+
+
+def test_logs_come_from_endpoints_that_reached_the_range():
+    FakeNode.calls = []
+    assert len(fetched("logs", ["http://lagging.invalid", "http://good.invalid"])) == 3
+    assert FakeNode.calls[-1] == "http://good.invalid"
+    for kind in ("blocks", "logs"):
+        with pytest.raises(ConnectionError, match="no endpoint has reached block 12"):
+            fetched(kind, ["http://lagging.invalid", "http://down.invalid"])
+
+
 def test_rows_keep_odd_entries():
     row = block_row(CHAIN[10])
     assert row[0] == "0xa" and row[4][0][2] is None and row[4][1] is None
@@ -119,7 +145,7 @@ def test_split_range_covers_every_block_once():
 def test_batch_read_in_parallel_ranges(spark):
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     register_rpc_source(spark, FakeNode)
-    blocks = rpc_reader(spark, "blocks", ENDPOINTS, fromBlock=9, blocksPerPartition=2, batchSize=1).load()
+    blocks = rpc_reader(spark, "blocks", ENDPOINTS, fromBlock=10, blocksPerPartition=2, batchSize=1).load()
     assert blocks.rdd.getNumPartitions() == 2
     assert sorted(r.number for r in blocks.collect()) == ["0xa", "0xb", "0xc"]
     logs = rpc_reader(spark, "logs", ENDPOINTS, fromBlock=10, toBlock=11).load()
