@@ -1,9 +1,10 @@
 """Repeated lines across documents, also with small edits, cut down to their first occurrence.
 
 Lines are normalised to lower-case letters and digits with single spaces. Equal ones are one line.
-Each gets a 64-bit SimHash of its words; lines whose SimHashes differ in at most three bits agree in
-two of five blocks of bits, so they meet in a join on one of the ten pairs of blocks. What meets is
-compared by edit distance if it shares a quarter of its words, and similar lines form connected groups. The first occurrence of a
+Lines that may be similar meet in a join on keys that small edits leave alone: the beginning and the
+end of a line, and runs of neighbours among its words in the order of their hashes, which one edited
+word interrupts in two places only. Short lines have a key for each character left out. What meets
+is compared by edit distance, and similar lines form connected groups. The first occurrence of a
 group, by doc_id and position, stays; the others leave their documents.
 
 Defined cases: blank lines and lines without letters or digits stay where they are; a text whose
@@ -13,20 +14,22 @@ decision, so their lines stay or go together; of rows without an id every line s
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import require_checkpoint_dir
 
-LEAST_SIMILARITY = 0.9
-DIFFERING_BITS = 3
+# Similar lines differ in at most this share of the longer one's characters.
+EDITS_PERCENT = 10
+# Under 20 characters one edit is allowed. Lines from 18 characters on can be similar to longer ones.
+ONE_EDIT_LENGTHS = (9, 19)
+WORD_KEYS_FROM = 18
+RUN_WORDS = 4
+RUNS = 12
+# Of long lines, whose edit distance is slow, only those that share a quarter of their words are compared.
+LONG_LINE = 200
 LEAST_SHARED_WORDS = 0.25
-# First bit and width of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
 def normalised(text: Column) -> Column:
@@ -34,54 +37,65 @@ def normalised(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
 
 
-def simhash(words: Column) -> Column:
-    """The SimHash of an array of word hashes: each bit is set where at least half of them set it.
-
-    A long holds a counter for every eighth bit, so eight sums count all 64. Counters are wider in
-    lines of more words.
-    """
-
-    def counted(width: int) -> Column:
-        ones = F.lit(sum(1 << at for at in range(0, 64, width)))
-        # Lifts a counter's second-highest bit exactly where half of the words are reached.
-        lift = F.lit(1 << (width - 2)) - F.floor((F.size(words) + 1) / 2)
-
-        def bits(first: int) -> Column:
-            total = F.aggregate(words, F.lit(0).cast("long"), lambda sum_, word: (
-                sum_ + F.shiftrightunsigned(word, first).bitwiseAND(ones)))
-            return F.shiftleft(F.shiftrightunsigned(total + lift * ones, width - 2).bitwiseAND(ones), first)
-
-        return reduce(Column.bitwiseOR, map(bits, range(width)))
+def allowed_edits(length: Column) -> Column:
+    """The edits that similar lines may differ by, the longer one having ``length`` characters."""
+    return F.floor(length * EDITS_PERCENT / 100).cast("int")
 
-    return (F.when(F.size(words) <= (1 << 7) - 2, counted(8))
-            .when(F.size(words) <= (1 << 15) - 2, counted(16)).otherwise(counted(32)))
 
-
-def hashed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_id, at, line_id, simhash) for every line with letters or digits."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_id, at, line) for every line with letters or digits."""
     # Hashed before its lines are exploded, a text isn't copied beside each of them. The outer form keeps
     # the optimizer from normalising each text once more for a filter on its lines.
     return (documents.where("doc_id IS NOT NULL")
             .select("doc_id", F.xxhash64("text").alias("text_id"), F.split(normalised(F.col("text")), "\n").alias("lines"))
             .select("doc_id", "text_id", F.posexplode_outer("lines").alias("at", "line"))
-            .withColumn("line", F.trim("line")).where("line <> ''")
-            .select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"),
-                    F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
-            .select("doc_id", "text_id", "at", "line_id", simhash(F.col("words")).alias("simhash")))
-
+            .withColumn("line", F.trim("line")).where("line <> ''"))
 
-def close_simhashes(hashes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines whose SimHashes differ in at most ``DIFFERING_BITS`` bits."""
 
-    def key(number: int, chosen: tuple) -> Column:
-        mask = sum(((1 << width) - 1) << first for first, width in chosen)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        return F.xxhash64(F.lit(number), F.col("simhash").bitwiseAND(F.lit(signed)))
-
-    keys = F.array(*(key(number, chosen) for number, chosen in enumerate(combinations(BLOCKS, 2))))
-    keyed = hashes.select("line_id", "simhash", F.explode(keys).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    near = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= DIFFERING_BITS
+def hashed_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_id, at, line_id) for every line with letters or digits."""
+    return _lines(documents).select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"))
+
+
+def line_keys(line: Column, words: Column) -> Column:
+    """Hashes of which similar lines have at least one in common, but for rare cases of many scattered edits."""
+    none = F.array().cast("array<bigint>")
+    size = F.size(words)
+
+    def ends(count: Column) -> Column:
+        return F.when(count > 0, F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, count)),
+                                         F.xxhash64(F.lit("last"), F.slice(words, -count, count)))).otherwise(none)
+
+    # The second length is that of a line with one word less.
+    both_ends = F.concat(ends(F.floor((size - 1) / 2).cast("int")), ends(F.floor((size - 2) / 2).cast("int")))
+
+    def runs(hashes: Column) -> Column:
+        last = F.least(F.size(hashes) - RUN_WORDS, F.lit(RUNS - 1))
+        return F.when(last >= RUN_WORDS - 1, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda at: (
+            F.xxhash64(F.slice(hashes, at + 1, RUN_WORDS))))).otherwise(none)
+
+    # A lambda's argument is computed once, an expression at each of its uses.
+    hashes = F.array(F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))))
+    by_words = F.concat(both_ends, F.flatten(F.transform(hashes, runs)))
+    without_one = F.transform(F.sequence(F.lit(0), F.length(line)), lambda at: F.xxhash64(
+        F.concat(F.substr(line, F.lit(1), at), F.substr(line, at + 2))))
+    return F.array_distinct(F.concat(F.when(F.length(line).between(*ONE_EDIT_LENGTHS), without_one).otherwise(none),
+                                     F.when(F.length(line) >= WORD_KEYS_FROM, by_words).otherwise(none)))
+
+
+def candidate_pairs(documents: DataFrame) -> DataFrame:
+    """Pairs (a, b) of distinct lines that share a key and differ little in length."""
+    words = F.split("line", " ")
+    # Scripts without spaces have characters in place of words.
+    words = F.when(F.size(words) * 12 < F.length("line"), F.split("line", "")).otherwise(words)
+    keyed = (_lines(documents).select("line", words.alias("words"))
+             .select(F.xxhash64("line").alias("line_id"), F.length("line").alias("length"),
+                     F.explode(line_keys(F.col("line"), F.col("words"))).alias("key")))
+    # Most keys belong to one line only; they leave before the join.
+    shared = (keyed.groupBy("key").agg(F.collect_set(F.struct("line_id", "length")).alias("lines"))
+              .where(F.size("lines") > 1).select("key", F.inline("lines"))).checkpoint()
+    a, b = shared.alias("a"), shared.alias("b")
+    near = F.abs(F.col("a.length") - F.col("b.length")) <= allowed_edits(F.greatest("a.length", "b.length"))
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") < F.col("b.line_id")) & near)
             .select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct())
 
@@ -100,15 +114,15 @@ def _texts(documents: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line_id, group) of the distinct ``lines`` (line_id, simhash, first) that are similar to another one."""
-    pairs = close_simhashes(lines).checkpoint()
+    """(line_id, group) of the distinct ``lines`` (line_id, first) that are similar to another one."""
+    pairs = candidate_pairs(documents).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
-    allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - LEAST_SIMILARITY)).cast("int")
+    longer = F.greatest(F.length("line_a"), F.length("line_b"))
     words_a, words_b = F.array_distinct(F.split("line_a", " ")), F.array_distinct(F.split("line_b", " "))
-    # Lines that agree in little but their most frequent word have close SimHashes too.
-    alike = F.size(F.array_intersect(words_a, words_b)) >= LEAST_SHARED_WORDS * F.least(F.size(words_a), F.size(words_b))
-    edits = F.when(alike, F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)).otherwise(-1)
+    alike = (longer < LONG_LINE) | (F.size(F.array_intersect(words_a, words_b)) >= LEAST_SHARED_WORDS * F.least(
+        F.size(words_a), F.size(words_b)))
+    edits = F.when(alike, F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(longer))).otherwise(-1)
     links = (pairs.join(texts.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
              .join(texts.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b")
              .where(edits >= 0)
@@ -122,7 +136,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     require_checkpoint_dir(documents.sparkSession)
     places = hashed_lines(documents).checkpoint()
     lines = places.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "at", "text_id")).alias("first"), F.first("simhash").alias("simhash"),
+        F.min(F.struct("doc_id", "at", "text_id")).alias("first"),
         F.count(F.lit(1)).alias("times")).checkpoint()
     grouped = (lines.join(similar_lines(documents, lines), "line_id", "left")
                .where((F.col("times") > 1) | F.col("group").isNotNull())

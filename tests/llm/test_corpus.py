@@ -104,19 +104,43 @@ def test_lines_stay_at_their_first_occurrence(spark):
     got = line_dedup.without_repeated_lines(documents, "removed").orderBy("doc_id").collect()
     assert [(r.text, r.removed) for r in got] == [
         (None, 0), ("", 0), (texts[2], 0), ("other\n\n***", 1), ("", 1), (texts[5], 0)]
-    lines = line_dedup.hashed_lines(table(spark, [line, edited]))
-    hashes = [r.simhash for r in lines.collect()]
-    near = bin((hashes[0] ^ hashes[1]) & (1 << 64) - 1).count("1") <= line_dedup.DIFFERING_BITS
-    assert line_dedup.close_simhashes(lines).count() == near
+    assert line_dedup.without_repeated_lines(table(spark, [line, edited])).where("text = ''").count() == 1
 
 
-@pytest.mark.parametrize("words", [1, 2, 7, 126, 127, 300, 33_000])
-def test_simhash_is_the_majority_of_word_hashes(spark, words):
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+@pytest.mark.parametrize("words", [2, 4, 5, 7, 10, 20, 40])
+def test_similar_lines_of_any_length_are_found(spark, words):
     rng = random.Random(words)
-    hashes = [rng.getrandbits(64) - (1 << 63) for _ in range(words)]
-    rows = spark.createDataFrame([(hashes,)], "words array<long>")
-    got = rows.select(line_dedup.simhash(rows.words)).first()[0] & (1 << 64) - 1
-    assert got == sum((2 * sum(h >> bit & 1 for h in hashes) >= words) << bit for bit in range(64))
+    lines = []
+    for seed in range(20):
+        line = prose(1000 * words + seed, words).split()
+        copy, at = list(line), rng.randrange(words)
+        copy[at] = rng.choice(WORDS) if words > 7 else copy[at][:-1] + "x"
+        lines += [" ".join(line), " ".join(copy)]
+    lines = sorted(set(lines))
+    want = {(a, b) for a, b in itertools.combinations(lines, 2)
+            if abs(len(a) - len(b)) * 10 <= max(len(a), len(b)) and edit_distance(a, b) <= max(len(a), len(b)) * 10 // 100}
+    documents = table(spark, lines)
+    ids = {r.line_id: lines[r.doc_id] for r in line_dedup.hashed_lines(documents).collect()}
+    found = {tuple(sorted((ids[r.a], ids[r.b]))) for r in line_dedup.candidate_pairs(documents).collect()}
+    assert want <= found and (want or words == 2)
+
+
+def test_lines_at_exactly_the_least_similarity_are_one(spark):
+    # 10, 20 and 100 characters with 1, 2 and 10 of them changed.
+    pairs = [("abcde fghi", "abcde fghx"), ("bade kilo menu sorta", "bade kilo menu sorxx"),
+             (f"{'word ' * 18}abcdefghij", f"{'word ' * 18}klmnopqrst")]
+    for pair in pairs:
+        assert [r.text for r in line_dedup.without_repeated_lines(table(spark, pair)).orderBy("doc_id").collect()] == [
+            pair[0], ""]
 
 
 def test_sequences_hold_every_token_once(spark):
