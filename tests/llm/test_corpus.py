@@ -160,6 +160,20 @@ def test_sequences_hold_every_token_once(spark):
         assert sequence.length.sum() in {1 << n for n in range(12)}
 
 
+def test_related_documents_of_distant_partitions_share_sequences(spark):
+    # Ten topics, each with a word of its own, in turn over eight partitions.
+    topics = "harbour violin glacier pepper castle rocket spider marble cotton tunnel".split()
+    texts = [prose(n, 30) + f" {topics[n % 10]}" * 12 for n in range(400)]
+    documents = table(spark, texts).repartitionByRange(8, "doc_id")
+    order = [r.doc_id % 10 for r in packing.related_together(documents, os.environ["TOKENIZER_DIR"]).collect()]
+    assert sum(a == b for a, b in zip(order, order[1:])) > 0.8 * len(order)
+    pieces = packing.pack_documents(documents, os.environ["TOKENIZER_DIR"], size=512, shard_documents=50).toPandas()
+    assert set(pieces.doc_id) == set(range(400))
+    shared = pieces.groupby("sequence_id").doc_id.agg(list)
+    pairs = [(a, b) for ids in shared for a, b in itertools.combinations(ids, 2)]
+    assert sum(a % 10 == b % 10 and a // 50 != b // 50 for a, b in pairs) > 0.5 * len(pairs)
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.integers(-2, 3, 40).astype(float).tolist()) for i in range(200)]
