@@ -25,7 +25,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "password": r"(?<=password=)[^\s,;\"']+",
-    "token": r"\b[0-9a-f]{32,64}\b",
+    "token": r"\b[0-9a-fA-F]{32,64}\b",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}\b",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "woman": r"\b(?:Mrs|Ms|Frau|Madame|Señora)\b\.? (?:\p{Lu}\p{Ll}+)(?: \p{Lu}\p{Ll}+)?",
@@ -54,7 +54,7 @@ def entity_type(entity: Column) -> Column:
 def identity(entity: Column, kind: Column) -> Column:
     """What all spellings of an entity have in common."""
     return (F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
-            .when(kind.isin("email", "woman", "man"), F.lower(entity)).otherwise(entity))
+            .when(kind.isin("email", "token", "woman", "man"), F.lower(entity)).otherwise(entity))
 
 
 def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
@@ -75,7 +75,8 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
         place = F.pmod(place, F.lit(128)) + 1
         return (F.when(char.rlike("[0-9]"), F.substr(digits, place, F.lit(1)))
                 .when(char.rlike("[a-z]"), F.substr(F.when(kind == "token", stream).otherwise(letters), place, F.lit(1)))
-                .when(char.rlike("[A-Z]"), F.upper(F.substr(letters, place, F.lit(1)))).otherwise(char))
+                .when(char.rlike("[A-Z]"), F.upper(F.substr(F.when(kind == "token", stream).otherwise(letters), place, F.lit(1))))
+                .otherwise(char))
 
     same_format = F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), like), "")
     cyrillic = entity.rlike(r"\p{IsCyrillic}")

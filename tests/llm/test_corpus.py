@@ -213,6 +213,13 @@ def test_surrogates_keep_type_and_identity(spark):
     assert re.search(r"Herr [А-Я][а-я]+ [А-Я]", new)
 
 
+def test_tokens_in_capitals_are_replaced_in_capitals(spark):
+    token = "9233A8EC" * 5  # made up for the test
+    rows = surrogates.with_surrogates(table(spark, [f'TOKEN = "{token}"', token.lower()]), "key").orderBy("doc_id").collect()
+    new = re.fullmatch(r'TOKEN = "([0-9A-F]{40})"', rows[0].text)[1]
+    assert new != token and rows[1].text == new.lower()
+
+
 def test_surrogates_are_drawn_again_when_taken(spark):
     few = [f"card 1{n:012d}" for n in range(40)] + [f"{n}.{n}.{n}.{n}" for n in range(40)]
     texts = [r.text for r in surrogates.with_surrogates(table(spark, few), "key").collect()]
