@@ -213,6 +213,15 @@ def test_surrogates_keep_type_and_identity(spark):
     assert re.search(r"Herr [А-Я][а-я]+ [А-Я]", new)
 
 
+def test_a_person_has_one_surrogate_with_and_without_title(spark):
+    texts = ["Mr John Lee met Mr. Lee. Later John Lee left; Lee's car and John stayed, Leeds too.", "Mr Lee", "Lee"]
+    first, other, plain = [r.text for r in surrogates.with_surrogates(table(spark, texts), "key").orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mr (\w+) (\w+) met", first).groups()
+    assert first == (f"Mr {given} {surname} met Mr. {surname}. Later {given} {surname} left; "
+                     f"{surname}'s car and {given} stayed, Leeds too.")
+    assert other == f"Mr {surname}" and plain == "Lee" and not {given, surname} & {"John", "Lee"}
+
+
 def test_tokens_in_capitals_are_replaced_in_capitals(spark):
     token = "9233A8EC" * 5  # made up for the test
     rows = surrogates.with_surrogates(table(spark, [f'TOKEN = "{token}"', token.lower()]), "key").orderBy("doc_id").collect()
