@@ -4,7 +4,8 @@ Markup is stripped into lines, one per block element. Menus, headers, footers, a
 forms and reader comments leave lines of length zero, as do scripts and styles. The text lengths of
 a few neighbouring lines are summed in a sliding window: where the sum surges the article begins,
 where it dives to nothing the article ends, and the text between is kept. On a page that marks its
-article, only lines inside the mark have a length; on others the passages with most text are kept.
+article, only lines inside the mark have a length. On others the text reaches from the first to the
+last passage of the run with most text over the whole page, short passages inside it included.
 
 Defined cases: a null or empty page has an empty text; a page cut off in the middle keeps the text
 up to the cut; unclosed elements end with the page.
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-# Without an article mark, a passage counts as text from this share of the largest passage on.
-PASSAGE_SHARE = 0.2
+# Without an article mark, longer lines speak for text and shorter ones, as in menus, against it.
+SHORT_LINE = 25
 
 _INVISIBLE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)",
@@ -101,10 +102,23 @@ def main_text(html: str | None) -> str:
         if mass and start is None:
             start = i
         elif not mass and start is not None:
-            passages.append((sum(lengths[start:i]), start, i))
+            passages.append((start, i))
             start = None
-    least = 0 if marked else PASSAGE_SHARE * max((mass for mass, _, _ in passages), default=0)
-    return "\n".join(text for mass, first, last in passages if mass >= least for text in texts[first:last] if text)
+    if not marked:
+        passages = _text_run(passages, lengths)
+    return "\n".join(text for first, last in passages for text in texts[first:last] if text)
+
+
+def _text_run(passages: list[tuple[int, int]], lengths: list[int]) -> list[tuple[int, int]]:
+    """The neighbouring passages whose lines exceed ``SHORT_LINE`` most in sum; all if none does."""
+    best, kept, total, begin = 0, passages, 0, 0
+    for at, (first, last) in enumerate(passages):
+        if total < 0:
+            total, begin = 0, at
+        total += sum(length - SHORT_LINE for length in lengths[first:last] if length)
+        if total > best:
+            best, kept = total, passages[begin:at + 1]
+    return kept
 
 
 def _main_texts(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -199,6 +199,13 @@ def test_page_text(html, text):
     assert page_text.main_text(html) == text
 
 
+def test_page_text_without_article_mark_keeps_short_passages():
+    long, closing = "A sentence of the text. " * 30, "That is how the story ended."
+    advert = "<div class='ad'>Buy</div>"
+    page = f"<div>Home</div><nav>Menu</nav><p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p>{advert}<p>{closing}</p><nav>x</nav><div>Top</div>"
+    assert page_text.main_text(page) == "\n".join([long.strip(), "Short.", long.strip(), closing])
+
+
 def test_surrogates_keep_type_and_identity(spark):
     text = "Mrs. Ann Lee ann@mail.test, +1 (988) 555-2485 or +1-988-555-2485, 10.1.2.3 and Herr Иван Петров"
     documents = table(spark, [text, "again ANN@mail.test", None, "", "nothing"])
