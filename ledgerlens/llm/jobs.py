@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    decontamination, line_dedup, near_duplicates, packing, page_text, quality, surrogates, toxicity, vector_search)
+    byte_pairs, decontamination, filter_audit, importance_sampling, line_dedup, near_duplicates, packing, page_text,
+    quality, surrogates, toxicity, vector_search)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,20 @@ def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets, and how many it had."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(documents, SURROGATE_KEY, "n_entities")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order in which they could run."""
+    return filter_audit.filter_interactions(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, with the tokenizer folder that TOKENIZER_DIR names."""
+    return byte_pairs.encoding_digests(table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that resemble the benchmark most, drawn by importance; all documents with their weights."""
+    scored = importance_sampling.importance_scores(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return importance_sampling.with_draw_ranks(scored).select("doc_id", "n_features", "weight", "score", "rank")
