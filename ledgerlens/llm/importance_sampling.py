@@ -38,7 +38,7 @@ SEED = 42
 # Frequent terms of a partition are candidates for the head; both numbers bound what is broadcast.
 HEAD_TERMS = 20_000
 PARTITION_TERMS = 1_000
-_COUNTED_PAIRS = 200_000
+COUNTED_TERMS = 200_000
 
 # Capital letters become small ones; ASCII characters other than letters and digits part words.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -48,12 +48,17 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-def _frequent(counts: Counter, terms: int) -> Counter:
-    return Counter(dict(counts.most_common(terms)))
+def _forget_rare(counts: Counter) -> None:
+    """Keep the terms seen more than once, and of too many the most frequent."""
+    kept = {term: times for term, times in counts.items() if times > 1}
+    if len(kept) > COUNTED_TERMS // 2:
+        kept = dict(Counter(kept).most_common(COUNTED_TERMS // 4))
+    counts.clear()
+    counts.update(kept)
 
 
 def _partition_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent words and pairs of a partition; rare pairs are forgotten now and then to bound memory."""
+    """The most frequent words and pairs of a partition; rare ones are forgotten now and then to bound memory."""
     words, pairs = Counter(), Counter()
     for batch in batches:
         for text in batch.column(0).to_pylist():
@@ -61,10 +66,8 @@ def _partition_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words.update(found)
             pairs.update(zip(found, islice(found, 1, None)))
             for counts in (words, pairs):
-                if len(counts) > _COUNTED_PAIRS:
-                    kept = _frequent(counts, _COUNTED_PAIRS // 4)
-                    counts.clear()
-                    counts.update(kept)
+                if len(counts) > COUNTED_TERMS:
+                    _forget_rare(counts)
     head = [(word, n) for word, n in words.most_common(PARTITION_TERMS) if n > 1]
     head += [(b" ".join(pair), n) for pair, n in pairs.most_common(PARTITION_TERMS) if n > 1]
     yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in head], pa.binary()),
@@ -73,8 +76,9 @@ def _partition_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def frequent_states(documents: DataFrame, terms: int = HEAD_TERMS) -> dict[bytes | tuple[bytes, ...], int]:
     """CRC-32 of the corpus's most frequent words and pairs of words, at most ``terms`` of each."""
+    require_checkpoint_dir(documents.sparkSession)
     found = documents.select("text").mapInArrow(_partition_head, "term binary, times long").groupBy("term").agg(
-        F.sum("times").alias("times"))
+        F.sum("times").alias("times")).checkpoint()
     pair = F.contains("term", F.lit(b" "))
     states = {}
     for kind in (~pair, pair):
