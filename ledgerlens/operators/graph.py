@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
@@ -20,10 +19,11 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     """(u, m): the smallest node of u's closed neighbourhood.
 
-    Dealt out anew by m, so that the join on u reads a shuffle of its own on either side: only then
-    can adaptive execution split the partition of a hub.
+    Dealt out anew, so that the join on u reads a shuffle of its own on either side: only then can
+    adaptive execution split the partition of a hub. Most nodes of a large component have the same m,
+    so u decides where they go.
     """
-    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).repartition(F.col("m"))
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).repartition("u", "m")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The landed chain tables of one data folder, decoded on demand.
 
 A data folder holds ``chain_blocks``, ``chain_logs`` and ``entity_registry`` as Parquet
-(``<folder>/<name>.parquet``). Decoded tables are lazy DataFrames: nothing runs until a
+(``<folder>/<name>.parquet``), and for some jobs ``archive_logs`` with older logs and
+``entity_addresses`` with all known addresses of each entity. Decoded tables are lazy DataFrames: nothing runs until a
 job asks for a result, and Catalyst prunes whatever a job does not read.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
-from ledgerlens.sources.landed import read_blocks, read_logs, read_registry, table_path
+from ledgerlens.sources.landed import read_blocks, read_entity_addresses, read_logs, read_registry, table_path
 
 
 class ChainData:
@@ -32,6 +33,14 @@ class ChainData:
     def logs(self) -> DataFrame:
         return read_logs(self.spark, table_path(self.data_dir, "chain_logs"), self.fmt)
 
+    @cached_property
+    def archive_logs(self) -> DataFrame:
+        return read_logs(self.spark, table_path(self.data_dir, "archive_logs"), self.fmt)
+
+    @cached_property
+    def entity_addresses(self) -> DataFrame:
+        return read_entity_addresses(self.spark, table_path(self.data_dir, "entity_addresses"), self.fmt)
+
     @cached_property
     def registry_table(self) -> DataFrame:
         return read_registry(self.spark, table_path(self.data_dir, "entity_registry"), self.fmt)
@@ -48,6 +57,11 @@ class ChainData:
     def transfers(self) -> DataFrame:
         return decode.decode_transfers(self.logs)
 
+    @cached_property
+    def whole_history(self) -> DataFrame:
+        """Recent and archived token transfers."""
+        return decode.decode_transfers(self.logs.unionByName(self.archive_logs))
+
     @cached_property
     def rejects(self) -> DataFrame:
         return decode.decode_rejects(self.blocks, self.logs)

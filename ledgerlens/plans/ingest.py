@@ -7,6 +7,8 @@ so re-running over the same or an overlapping landing adds no rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,16 @@ def stored_rejects(spark: SparkSession, data_dir: str, store_root: str | None =
     ingest_blocks(d.blocks, store)
     ingest_logs(d.logs, store)
     return store.read("rejects").drop("block_bucket")
+
+
+def backfilled_token_transfers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest recent and archived logs at the same time into one stored table and return it.
+
+    Both ingestions commit on their own: either may be stopped and run again while the other goes on.
+    """
+    root, data = store_root or new_store(spark), ChainData(spark, data_dir)
+    with ThreadPoolExecutor(2) as both:
+        runs = [both.submit(ingest_logs, logs, TableStore(spark, root), "append") for logs in (data.logs, data.archive_logs)]
+    for run in runs:
+        run.result()
+    return TableStore(spark, root).read("token_transfers")

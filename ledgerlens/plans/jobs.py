@@ -41,6 +41,12 @@ def ingest_rejects(spark: SparkSession, data_dir: str, store_root: str | None =
     return ingest.stored_rejects(spark, data_dir, store_root)
 
 
+def archive_backfill(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load archived Transfer logs into the stored token_transfers table while recent ones are being
+    ingested into it, and return the table with the whole history."""
+    return ingest.backfilled_token_transfers(spark, data_dir, store_root)
+
+
 def table_sql(spark: SparkSession, data_dir: str, query: str = table_sql_source.BLOCK_TOTALS_SQL,
               params: Sequence | None = (0,), store_root: str | None = None) -> DataFrame:
     """Ingest the landing into the stored tables, then run caller SQL over ``transactions`` and

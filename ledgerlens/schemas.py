@@ -40,6 +40,12 @@ REGISTRY = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+ENTITY_ADDRESSES = T.StructType([
+    T.StructField("address", T.StringType()),
+    T.StructField("entity", T.StringType()),
+    T.StructField("category", T.StringType()),
+])
+
 TRANSACTIONS = T.StructType([
     T.StructField("block_number", T.LongType()),
     T.StructField("tx_index", T.IntegerType()),
@@ -83,6 +89,13 @@ ALERTS = T.StructType([
     T.StructField("block_bucket", T.LongType()),
 ])
 
+# Alerts that a notifier has accepted.
+DELIVERIES = T.StructType([
+    T.StructField("block_number", T.LongType()),
+    T.StructField("log_index", T.IntegerType()),
+    T.StructField("block_bucket", T.LongType()),
+])
+
 # Decoded block header: one row per distinct landed block number.
 BLOCK_HEADERS = T.StructType([
     T.StructField("block_number", T.LongType()),

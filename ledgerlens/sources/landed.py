@@ -38,6 +38,11 @@ def read_registry(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return _read(spark, path, schemas.REGISTRY, fmt)
 
 
+def read_entity_addresses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Entities with all their known addresses: address, entity, category."""
+    return _read(spark, path, schemas.ENTITY_ADDRESSES, fmt)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a landed table inside a data directory (``<dir>/<name>.parquet``)."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -15,13 +15,12 @@ micro-batches go through the same two functions.
 
 Per micro-batch of logs: transfers and rejects are appended; whale alerts and the labelled
 whale feed are derived from the same micro-batch and appended idempotently on their own
-keys, and the newly stored alerts are handed to a notifier.
+keys. Once everything is stored, open alerts are offered to a notifier, whose refusals and
+errors never hold up the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from ledgerlens.schemas import RAW_BLOCK, RAW_LOG
 from ledgerlens.session import require_checkpoint_dir
 from ledgerlens.sources.rpc import rpc_reader
 from ledgerlens.sources.tables import TableStore
+from ledgerlens.streaming.delivery import Notifier, deliver_open_alerts
 
 LIVE_TRIGGER = {"processingTime": BLOCK_INTERVAL}
 
@@ -78,7 +78,7 @@ def process_block_batch(store: TableStore, batch: DataFrame) -> None:
         store.append_new(decode.transaction_rejects_from_parsed(parsed, chosen), "rejects")
     finally:
         parsed.unpersist()
-    store.append(new_blocks, "blocks")
+    store.append_new(new_blocks, "blocks")
 
 
 def whale_alerts(transfers: DataFrame, threshold=WHALE_THRESHOLD) -> DataFrame:
@@ -103,7 +103,7 @@ def labelled_whales(transfers: DataFrame, registry: EntityRegistry, threshold=WH
 
 
 def process_log_batch(store: TableStore, batch: DataFrame, registry: EntityRegistry | None = None,
-                      notifier: Callable[[DataFrame], None] | None = None, threshold=WHALE_THRESHOLD) -> None:
+                      notifier: Notifier | None = None, threshold=WHALE_THRESHOLD) -> None:
     """Decode one micro-batch of landed logs into the store (idempotent on every table)."""
     parsed = decode.parse_transfers(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -111,18 +111,15 @@ def process_log_batch(store: TableStore, batch: DataFrame, registry: EntityRegis
         try:
             store.append_new(transfers, "token_transfers")
             store.append_new(decode.transfer_rejects_from_parsed(parsed), "rejects")
-            # Materialised before the append, so the notifier gets exactly the rows stored now. An
-            # alert counts as delivered once stored: if the notifier fails, the retried batch sends it.
-            fresh = store.new_rows(whale_alerts(transfers, threshold), "alerts").checkpoint()
-            if notifier is not None and not fresh.isEmpty():
-                notifier(fresh)
-            store.append(fresh, "alerts")
+            store.append_new(whale_alerts(transfers, threshold), "alerts")
             if registry is not None:
                 store.append_new(labelled_whales(transfers, registry, threshold), "whale_feed")
         finally:
             transfers.unpersist()
     finally:
         parsed.unpersist()
+    if notifier is not None:
+        deliver_open_alerts(store, notifier)
 
 
 def start_block_ingestion(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
@@ -140,7 +137,7 @@ def start_block_ingestion(spark: SparkSession, landing: str, store: TableStore,
 
 def start_log_ingestion(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                         registry: EntityRegistry | None = None,
-                        notifier: Callable[[DataFrame], None] | None = None,
+                        notifier: Notifier | None = None,
                         fmt: str = "parquet", trigger: dict | None = None,
                         max_files_per_trigger: int | None = None, threshold=WHALE_THRESHOLD) -> StreamingQuery:
     """Start ingesting logs landing in ``landing``: transfers, rejects, alerts and the whale feed."""
@@ -155,7 +152,7 @@ def start_log_ingestion(spark: SparkSession, landing: str, store: TableStore, ch
 
 def start_rpc_ingestion(spark: SparkSession, endpoints: list[str], store: TableStore, checkpoint: str,
                         registry: EntityRegistry | None = None,
-                        notifier: Callable[[DataFrame], None] | None = None,
+                        notifier: Notifier | None = None,
                         trigger: dict | None = None, threshold=WHALE_THRESHOLD,
                         **source_options) -> list[StreamingQuery]:
     """Poll ``endpoints`` (in fallback order) for new blocks and their Transfer logs and feed both
