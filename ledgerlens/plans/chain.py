@@ -1,8 +1,8 @@
 """The landed chain tables of one data folder, decoded on demand.
 
 A data folder holds ``chain_blocks``, ``chain_logs`` and ``entity_registry`` as Parquet
-(``<folder>/<name>.parquet``), and for some jobs ``archive_logs`` with older logs and
-``entity_addresses`` with all known addresses of each entity. Decoded tables are lazy DataFrames: nothing runs until a
+(``<folder>/<name>.parquet``). Some jobs read further tables there: ``archive_logs`` with older
+logs, ``entity_addresses``, ``chain_receipts``, ``chain_headers`` and ``rpc_responses``. Decoded tables are lazy DataFrames: nothing runs until a
 job asks for a result, and Catalyst prunes whatever a job does not read.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
-from ledgerlens.sources.landed import read_blocks, read_entity_addresses, read_logs, read_registry, table_path
+from ledgerlens.sources.landed import read_blocks, read_landed, read_logs, read_registry, table_path
 
 
 class ChainData:
@@ -37,9 +37,9 @@ class ChainData:
     def archive_logs(self) -> DataFrame:
         return read_logs(self.spark, table_path(self.data_dir, "archive_logs"), self.fmt)
 
-    @cached_property
-    def entity_addresses(self) -> DataFrame:
-        return read_entity_addresses(self.spark, table_path(self.data_dir, "entity_addresses"), self.fmt)
+    def landed(self, name: str) -> DataFrame:
+        """Another landed table, such as ``entity_addresses`` or ``chain_receipts``, as it is."""
+        return read_landed(self.spark, self.data_dir, name, self.fmt)
 
     @cached_property
     def registry_table(self) -> DataFrame:

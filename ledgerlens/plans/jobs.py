@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.constants import EXCHANGE_HOT_WALLET, WHALE_THRESHOLD
 from ledgerlens.operators import (
-    audit, checksums, distribution, graph, overview, rankings, reports, risk, timeseries, trace, wallets,
+    audit, checksums, distribution, graph, layering, overview, rankings, reports, risk, settlement, timeseries, trace,
+    wallets,
 )
 from ledgerlens.plans import ingest
 from ledgerlens.plans.chain import ChainData
@@ -281,6 +282,51 @@ def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.wallet_clusters(ChainData(spark, data_dir).transfers)
 
 
+# ---- layering -------------------------------------------------------------------------
+
+def peel_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of new wallets that each pass most of what they received on to the next."""
+    return layering.peel_chains(ChainData(spark, data_dir).whole_history)
+
+
+def mixer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each wallet's received tokens that stems from mixers, up to six transfers back."""
+    d = ChainData(spark, data_dir)
+    return layering.mixer_exposure(d.whole_history, d.landed("entity_addresses"))
+
+
+def scatter_gather_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums split over at least three wallets and brought together again at one address."""
+    d = ChainData(spark, data_dir)
+    known = d.landed("entity_addresses").select("address").unionByName(d.registry_table.select("address"))
+    return layering.scatter_gather_flows(d.whole_history, known)
+
+
+def dormant_reactivations(spark: SparkSession, data_dir: str, min_silence: int = layering.MIN_SILENCE) -> DataFrame:
+    """Transfers with which wallets send again after a long silence."""
+    return layering.dormant_reactivations(ChainData(spark, data_dir).whole_history, min_silence)
+
+
+def exchange_deposit_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled wallets that pass tokens on to a single exchange, its likely deposit addresses."""
+    d = ChainData(spark, data_dir)
+    return layering.exchange_deposit_addresses(d.whole_history, d.landed("entity_addresses"), d.registry_table)
+
+
+# ---- settlement -----------------------------------------------------------------------
+
+def ether_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ether received, sent and paid in fees per address, by the receipts of its transactions."""
+    d = ChainData(spark, data_dir)
+    return settlement.ether_ledger(d.transactions, d.landed("chain_receipts"))
+
+
+def block_fee_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base fee, fullness, and fees paid, burned and tipped per block."""
+    d = ChainData(spark, data_dir)
+    return settlement.block_fee_market(d.landed("chain_headers"), d.landed("chain_receipts"))
+
+
 # ---- time series ----------------------------------------------------------------------
 
 def hourly_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ ENTITY_ADDRESSES = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+# One landed transaction receipt, one block header, one response text of a node.
+RAW_RECEIPT = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "transactionHash", "blockNumber", "transactionIndex", "status", "gasUsed", "effectiveGasPrice")])
+RAW_HEADER = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "number", "baseFeePerGas", "gasUsed", "gasLimit")])
+RPC_RESPONSE = T.StructType([T.StructField(name, T.StringType()) for name in (
+    "requestId", "method", "blockNumber", "body")])
+
 TRANSACTIONS = T.StructType([
     T.StructField("block_number", T.LongType()),
     T.StructField("tx_index", T.IntegerType()),

@@ -38,9 +38,18 @@ def read_registry(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return _read(spark, path, schemas.REGISTRY, fmt)
 
 
-def read_entity_addresses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Entities with all their known addresses: address, entity, category."""
-    return _read(spark, path, schemas.ENTITY_ADDRESSES, fmt)
+# Landed tables that are read as they are, with their schemas.
+LANDED_TABLES = {
+    "entity_addresses": schemas.ENTITY_ADDRESSES,
+    "chain_receipts": schemas.RAW_RECEIPT,
+    "chain_headers": schemas.RAW_HEADER,
+    "rpc_responses": schemas.RPC_RESPONSE,
+}
+
+
+def read_landed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A landed table of ``LANDED_TABLES`` in a data directory."""
+    return _read(spark, table_path(data_dir, name), LANDED_TABLES[name], fmt)
 
 
 def table_path(data_dir: str, name: str) -> str:
