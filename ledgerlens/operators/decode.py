@@ -23,6 +23,7 @@ from ledgerlens.constants import (
 )
 from ledgerlens.functions.addresses import topic_address
 from ledgerlens.functions.hexcodec import hex_quantity_defect, hex_to_long, hex_to_uint, scale_down
+from ledgerlens.sources.landed import UNREADABLE
 
 TRANSACTION_COLUMNS = [
     "block_number", "tx_index", "tx_hash", "from_address", "to_address",
@@ -49,7 +50,7 @@ def parse_transactions(blocks: DataFrame) -> DataFrame:
     block number: each transaction's fields are lower-cased, and a ``collect_set`` of
     (hash, transactions) per block is merged map-side, so however many times a block was
     landed, each map task sends one entry per distinct copy. Blocks whose number or hash does
-    not decode are left out. Rows are not de-duplicated within the kept copy.
+    not decode are left out; ``unreadable_rejects`` lists them. Rows are not de-duplicated within the kept copy.
     """
     # Field arrays first, so the scan reads only these nested fields (never ``input``).
     fields = ["hash", "from", "to", "value", "gasPrice"]
@@ -186,6 +187,23 @@ def transfer_rejects_from_parsed(parsed: DataFrame) -> DataFrame:
             .distinct())
 
 
+def unreadable_rejects(landed: DataFrame, source: str) -> DataFrame:
+    """Landed blocks or logs that cannot be told apart or read at all: lines that are no JSON, and blocks
+    without a usable number or hash."""
+    reason = F.lit(None).cast("string")
+    if source == "block":
+        number = F.when(hex_to_long(F.col("number")).isNull(), F.concat(
+            F.lit("block number cannot be decoded: "), F.left(F.coalesce("number", F.lit("missing")), F.lit(80))))
+        reason = F.coalesce(number, F.when(F.col("hash").isNull(), F.lit("block hash is missing")))
+    if UNREADABLE in landed.columns:
+        reason = F.coalesce(F.concat(F.lit("line is no JSON: "), F.left(UNREADABLE, F.lit(80))), reason)
+    number = hex_to_long(F.col("number" if source == "block" else "blockNumber"))
+    return (landed.select(F.lit(source).alias("source"), number.alias("block_number"), F.lit(None).cast("int").alias("record_index"),
+                          F.lower("hash" if source == "block" else "transactionHash").alias("tx_hash"), reason.alias("reason"),
+                          block_bucket(number).alias("block_bucket"))
+            .where("reason IS NOT NULL").distinct())
+
+
 def decode_transactions(blocks: DataFrame) -> DataFrame:
     """The transactions table: one row per transaction of each distinct landed block."""
     return transactions_from_parsed(parse_transactions(blocks))

@@ -1,7 +1,7 @@
 """The landed chain tables of one data folder, decoded on demand.
 
 A data folder holds ``chain_blocks``, ``chain_logs`` and ``entity_registry`` as Parquet
-(``<folder>/<name>.parquet``). Some jobs read further tables there: ``archive_logs`` with older
+(``<folder>/<name>.parquet``) or as JSON lines (``<name>.json``). Some jobs read further tables there: ``archive_logs`` with older
 logs, ``entity_addresses``, ``chain_receipts``, ``chain_headers`` and ``rpc_responses``. Decoded tables are lazy DataFrames: nothing runs until a
 job asks for a result, and Catalyst prunes whatever a job does not read.
 """
@@ -15,27 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
 from ledgerlens.sources.landed import read_blocks, read_landed, read_logs, read_registry, table_path
+from ledgerlens.sources.tables import path_exists
 
 
 class ChainData:
     """Raw and decoded views over the landed tables of ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.fmt = fmt
+        self.fmt = fmt or ("json" if path_exists(spark, table_path(data_dir, "chain_blocks", "json")) else "parquet")
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return read_blocks(self.spark, table_path(self.data_dir, "chain_blocks"), self.fmt)
+        return read_blocks(self.spark, table_path(self.data_dir, "chain_blocks", self.fmt), self.fmt)
 
     @cached_property
     def logs(self) -> DataFrame:
-        return read_logs(self.spark, table_path(self.data_dir, "chain_logs"), self.fmt)
+        return read_logs(self.spark, table_path(self.data_dir, "chain_logs", self.fmt), self.fmt)
 
     @cached_property
     def archive_logs(self) -> DataFrame:
-        return read_logs(self.spark, table_path(self.data_dir, "archive_logs"), self.fmt)
+        return read_logs(self.spark, table_path(self.data_dir, "archive_logs", self.fmt), self.fmt)
 
     def landed(self, name: str) -> DataFrame:
         """Another landed table, such as ``entity_addresses`` or ``chain_receipts``, as it is."""
@@ -43,7 +44,7 @@ class ChainData:
 
     @cached_property
     def registry_table(self) -> DataFrame:
-        return read_registry(self.spark, table_path(self.data_dir, "entity_registry"), self.fmt)
+        return read_registry(self.spark, table_path(self.data_dir, "entity_registry", self.fmt), self.fmt)
 
     @cached_property
     def registry(self) -> EntityRegistry:

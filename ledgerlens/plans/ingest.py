@@ -11,9 +11,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import decode
+from ledgerlens.plans import dashboard
 from ledgerlens.plans.chain import ChainData
+from ledgerlens.sources import responses
 from ledgerlens.sources.tables import TableStore, new_store
 
 
@@ -23,7 +26,7 @@ def ingest_blocks(blocks: DataFrame, store: TableStore, mode: str = "merge") ->
     try:
         write = store.merge if mode == "merge" else store.append_new
         write(decode.transactions_from_parsed(parsed), "transactions")
-        write(decode.transaction_rejects_from_parsed(parsed), "rejects")
+        write(decode.transaction_rejects_from_parsed(parsed).unionByName(decode.unreadable_rejects(blocks, "block")), "rejects")
     finally:
         parsed.unpersist()
 
@@ -34,7 +37,7 @@ def ingest_logs(logs: DataFrame, store: TableStore, mode: str = "merge", **token
     try:
         write = store.merge if mode == "merge" else store.append_new
         write(decode.transfers_from_parsed(parsed), "token_transfers")
-        write(decode.transfer_rejects_from_parsed(parsed), "rejects")
+        write(decode.transfer_rejects_from_parsed(parsed).unionByName(decode.unreadable_rejects(logs, "log")), "rejects")
     finally:
         parsed.unpersist()
 
@@ -73,3 +76,36 @@ def backfilled_token_transfers(spark: SparkSession, data_dir: str, store_root: s
     for run in runs:
         run.result()
     return TableStore(spark, root).read("token_transfers")
+
+
+def ingested_responses(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest raw node responses into the store; per requested block, what was stored and what failed."""
+    store = TableStore(spark, store_root or new_store(spark))
+    judged = responses.judged_responses(ChainData(spark, data_dir).landed("rpc_responses")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest_blocks(responses.blocks_of(judged), store)
+        ingest_logs(responses.logs_of(judged), store)
+        store.append_new(responses.response_rejects(judged), "rejects")
+    finally:
+        judged.unpersist()
+    usable = F.col("defect").isNull()
+    requests = judged.drop("body").where("block_number IS NOT NULL").groupBy("block_number").agg(
+        F.max(usable & (F.col("method") == responses.BLOCK_METHOD)).alias("block_stored"),
+        F.max(usable & (F.col("method") == responses.LOGS_METHOD)).alias("logs_stored"),
+        F.count_if(~usable).alias("failed_responses"))
+    saved = store.read("transactions").groupBy("block_number").agg(F.count(F.lit(1)).alias("tx_saved"))
+    moved = store.read("token_transfers").groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("transfers_saved"), F.sum("amount").cast("decimal(38,6)").alias("transfer_volume"))
+    return (requests.join(saved, "block_number", "left").join(moved, "block_number", "left")
+            .fillna(0, ["tx_saved", "transfers_saved"])
+            .select("block_number", "block_stored", "logs_stored", "tx_saved", "transfers_saved",
+                    F.coalesce("transfer_volume", F.lit(0).cast("decimal(38,6)")).alias("transfer_volume"), "failed_responses"))
+
+
+def refreshed_dashboard(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the landing once, write every dashboard view from the stored tables and list their figures."""
+    store, data = TableStore(spark, store_root or new_store(spark)), ChainData(spark, data_dir)
+    ingest_blocks(data.blocks, store)
+    ingest_logs(data.logs, store)
+    dashboard.refresh_views(store, data.registry)
+    return dashboard.view_entries(store)

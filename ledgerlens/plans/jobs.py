@@ -48,6 +48,16 @@ def archive_backfill(spark: SparkSession, data_dir: str, store_root: str | None
     return ingest.backfilled_token_transfers(spark, data_dir, store_root)
 
 
+def ingest_rpc_responses(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest raw node responses, failed ones to rejects, and report per block what to fetch again."""
+    return ingest.ingested_responses(spark, data_dir, store_root)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the landing, then write every dashboard view from the stored tables, for a reporting tool."""
+    return ingest.refreshed_dashboard(spark, data_dir, store_root)
+
+
 def table_sql(spark: SparkSession, data_dir: str, query: str = table_sql_source.BLOCK_TOTALS_SQL,
               params: Sequence | None = (0,), store_root: str | None = None) -> DataFrame:
     """Ingest the landing into the stored tables, then run caller SQL over ``transactions`` and

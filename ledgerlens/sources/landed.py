@@ -2,7 +2,8 @@
 
 Every read applies a fixed schema, so a malformed file never changes column types and
 no inference pass scans the data. Parquet and JSON lines (the JSON-RPC shape) are both
-accepted; Parquet pushes filters and prunes columns, including nested ones.
+accepted; Parquet pushes filters and prunes columns, including nested ones. Of a JSON line that
+cannot be read, the text is kept in a column of its own, from where ingestion rejects it.
 """
 
 from __future__ import annotations
@@ -10,12 +11,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerlens import schemas
 
+UNREADABLE = "_corrupt_record"
+
+
+def landed_schema(schema: T.StructType, fmt: str) -> T.StructType:
+    """The schema to read landed files with."""
+    return T.StructType([*schema, T.StructField(UNREADABLE, T.StringType())]) if fmt == "json" else schema
+
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(landed_schema(schema, fmt))
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
@@ -49,9 +58,9 @@ LANDED_TABLES = {
 
 def read_landed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A landed table of ``LANDED_TABLES`` in a data directory."""
-    return _read(spark, table_path(data_dir, name), LANDED_TABLES[name], fmt)
+    return _read(spark, table_path(data_dir, name, fmt), LANDED_TABLES[name], fmt)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of a landed table inside a data directory (``<dir>/<name>.parquet``)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path of a landed table inside a data directory (``<dir>/<name>.parquet`` or ``.json``)."""
+    return os.path.join(data_dir, f"{name}.{fmt}")

@@ -62,12 +62,18 @@ _FILE_BYTES = 128 << 20
 _creating = threading.Lock()
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path in its terms."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def new_store(spark: SparkSession) -> str:
     """A store folder of its own on shared storage, for a job that names none.
 
@@ -111,13 +117,13 @@ class TableStore:
 
     def version(self, name: str) -> Version:
         """The latest committed state of ``name``."""
-        fs, folder = _hadoop_fs(self.spark, f"{self.path(name)}/_versions")
+        fs, folder = hadoop_fs(self.spark, f"{self.path(name)}/_versions")
         if not fs.exists(folder):
             return Version()
         numbers = [int(file.getPath().getName().removesuffix(".json")) for file in fs.listStatus(folder)]
         if not numbers:
             return Version()
-        lines = fs.open(_hadoop_fs(self.spark, self._version_file(name, max(numbers)))[1])
+        lines = fs.open(hadoop_fs(self.spark, self._version_file(name, max(numbers)))[1])
         try:
             state = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(lines, "UTF-8"))
         finally:
@@ -142,7 +148,7 @@ class TableStore:
 
         Rows that ``merge`` replaces are not new, so only tables whose rows never change are streamed.
         """
-        fs, folder = _hadoop_fs(self.spark, f"{self.path(name)}/kind=new")
+        fs, folder = hadoop_fs(self.spark, f"{self.path(name)}/kind=new")
         fs.mkdirs(folder)
         schema = TABLE_SCHEMAS[name]
         return (self.spark.readStream.schema(S.T.StructType([*schema, S.T.StructField("batch", S.T.StringType())]))
@@ -162,20 +168,20 @@ class TableStore:
         batch, columns = f"kind={kind}/batch={uuid.uuid4().hex}", PARTITION_COLUMNS[name]
         staged = self._staged(name, batch)
         df.select(*TABLE_SCHEMAS[name].fieldNames()).write.partitionBy(*columns).parquet(staged)
-        fs, folders = _hadoop_fs(self.spark, staged + "/*=*" * len(columns))
+        fs, folders = hadoop_fs(self.spark, staged + "/*=*" * len(columns))
         return batch, ["/".join(found.getPath().toString().split("/")[-len(columns):]) for found in fs.globStatus(folders)]
 
     def _discard(self, name: str, *batches: str) -> None:
         """Remove batches that this store staged and did not commit."""
         for batch in batches:
-            fs, staged = _hadoop_fs(self.spark, self._staged(name, batch))
+            fs, staged = hadoop_fs(self.spark, self._staged(name, batch))
             fs.delete(staged, True)
 
     def _publish(self, name: str, batch: str) -> None:
         """Move a committed batch out of staging, unless that has been done."""
-        fs, staged = _hadoop_fs(self.spark, self._staged(name, batch))
+        fs, staged = hadoop_fs(self.spark, self._staged(name, batch))
         if fs.exists(staged):
-            target = _hadoop_fs(self.spark, f"{self.path(name)}/{batch}")[1]
+            target = hadoop_fs(self.spark, f"{self.path(name)}/{batch}")[1]
             fs.mkdirs(target.getParent())
             with _creating:
                 if fs.exists(staged):
@@ -184,8 +190,8 @@ class TableStore:
     def _commit(self, name: str, after: Version, parts: dict[str, list[str]], batches: list[str]) -> bool:
         """Make ``parts`` the version that follows ``after``; False if another writer made that version."""
         number = after.number + 1
-        fs, draft = _hadoop_fs(self.spark, f"{self._staged(name, uuid.uuid4().hex)}.json")
-        version = _hadoop_fs(self.spark, self._version_file(name, number))[1]
+        fs, draft = hadoop_fs(self.spark, f"{self._staged(name, uuid.uuid4().hex)}.json")
+        version = hadoop_fs(self.spark, self._version_file(name, number))[1]
         text = fs.create(draft)
         text.write(bytearray(json.dumps({"parts": parts, "committed": batches}).encode()))
         text.close()
@@ -200,7 +206,7 @@ class TableStore:
         own = self._own_versions.setdefault(name, [])
         own.append(number)
         while own[0] <= number - _VERSIONS_KEPT:
-            fs.delete(_hadoop_fs(self.spark, self._version_file(name, own.pop(0)))[1], False)
+            fs.delete(hadoop_fs(self.spark, self._version_file(name, own.pop(0)))[1], False)
         return True
 
     # ---- writing ----------------------------------------------------------------------
@@ -303,7 +309,7 @@ class TableStore:
             if len(batches) > most_batches:
                 seen = self.version(name)
                 sizes = [fs.getContentSummary(folder).getLength() for fs, folder in (
-                    _hadoop_fs(self.spark, f"{self.path(name)}/{batch}/{part}") for batch in seen.parts[part])]
+                    hadoop_fs(self.spark, f"{self.path(name)}/{batch}/{part}") for batch in seen.parts[part])]
                 files = 1 + sum(sizes) // _FILE_BYTES
                 rewritten, _ = self._stage(self._rows(name, seen.only([part])).coalesce(files), name, "rewritten")
                 self._replace(name, seen, {part: [rewritten]}, [rewritten])

@@ -33,6 +33,7 @@ from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
 from ledgerlens.schemas import RAW_BLOCK, RAW_LOG
 from ledgerlens.session import require_checkpoint_dir
+from ledgerlens.sources.landed import landed_schema
 from ledgerlens.sources.rpc import rpc_reader
 from ledgerlens.sources.tables import TableStore
 from ledgerlens.streaming.delivery import Notifier, deliver_open_alerts
@@ -43,7 +44,7 @@ LIVE_TRIGGER = {"processingTime": BLOCK_INTERVAL}
 def landed_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Files landing in ``path`` as a stream, with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(landed_schema(schema, fmt)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(path)
@@ -65,7 +66,8 @@ def block_headers_of(batch: DataFrame) -> DataFrame:
 
 def process_block_batch(store: TableStore, batch: DataFrame) -> None:
     """Decode one micro-batch of landed blocks into the store (idempotent)."""
-    headers = block_headers_of(batch)
+    store.append_new(decode.unreadable_rejects(batch, "block"), "rejects")
+    headers = block_headers_of(batch).where("block_number IS NOT NULL AND block_hash IS NOT NULL")
     # Materialised (reliable checkpoint): recomputing after the writes below would see
     # these blocks as stored already.
     new_blocks = store.new_rows(headers, "blocks").checkpoint()
@@ -110,7 +112,8 @@ def process_log_batch(store: TableStore, batch: DataFrame, registry: EntityRegis
         transfers = decode.transfers_from_parsed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.append_new(transfers, "token_transfers")
-            store.append_new(decode.transfer_rejects_from_parsed(parsed), "rejects")
+            rejects = decode.transfer_rejects_from_parsed(parsed).unionByName(decode.unreadable_rejects(batch, "log"))
+            store.append_new(rejects, "rejects")
             store.append_new(whale_alerts(transfers, threshold), "alerts")
             if registry is not None:
                 store.append_new(labelled_whales(transfers, registry, threshold), "whale_feed")
