@@ -1,22 +1,28 @@
 """Repeated lines across documents, also with small edits, cut down to their first occurrence.
 
 Lines are normalised to lower-case letters and digits with single spaces. Equal ones are one line.
-Lines that may be similar meet in a join on keys that small edits leave alone: the beginning and the
-end of a line, and runs of neighbours among its words in the order of their hashes, which one edited
-word interrupts in two places only. Short lines have a key for each character left out. What meets
-is compared by edit distance, and similar lines form connected groups. The first occurrence of a
-group, by doc_id and position, stays; the others leave their documents.
-
-Defined cases: blank lines and lines without letters or digits stay where they are; a text whose
-every line leaves becomes empty; null texts stay null; repeated rows of one document share one
-decision, so their lines stay or go together; of rows without an id every line stays.
+Lines that may be similar meet on keys that small edits leave alone: neighbouring pairs among the hashes
+of their longer words, in order, and for short lines their beginning and end, or the line with each
+character left out. Scripts without spaces have runs of three characters in place of words.
+
+Each key first compares its lines with one of them only, a different one per key, by edit distance. Groups
+of copies come together that way at a cost that grows with their number. Only lines of a key that are in
+different groups by then are compared in pairs. The first occurrence of a group, by doc_id and position,
+stays; the others leave their documents.
+
+Defined cases: blank lines and lines without letters or digits stay where they are; a text whose every
+line leaves becomes empty; null texts stay null; repeated rows of one document share one decision, so
+their lines stay or go together; of rows without an id every line stays; columns of any name are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.names import unused
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import require_checkpoint_dir
 
@@ -25,11 +31,12 @@ EDITS_PERCENT = 10
 # Under 20 characters one edit is allowed. Lines from 18 characters on can be similar to longer ones.
 ONE_EDIT_LENGTHS = (9, 19)
 WORD_KEYS_FROM = 18
-RUN_WORDS = 4
-RUNS = 12
-# Of long lines, whose edit distance is slow, only those that share a quarter of their words are compared.
-LONG_LINE = 200
-LEAST_SHARED_WORDS = 0.25
+TELLING_LENGTH = 5
+TELLING_WORDS = 8
+PAIRS = 6
+FEW_WORDS = 16
+# A table of keys of up to so many rows, 16 bytes each, is broadcast; a larger one is shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -53,51 +60,69 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def hashed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_id, at, line_id) for every line with letters or digits."""
-    return _lines(documents).select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"))
+    """(doc_id, text_id, at, line_id, keys) for every line with letters or digits."""
+    return _lines(documents).select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"),
+                                    line_keys(F.col("line")).alias("keys"))
+
+
+def _once(column: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often it is used: a lambda's argument is."""
+    return F.get(F.transform(F.array(column), then), F.lit(0))
 
 
-def line_keys(line: Column, words: Column) -> Column:
+def line_keys(line: Column) -> Column:
     """Hashes of which similar lines have at least one in common, but for rare cases of many scattered edits."""
     none = F.array().cast("array<bigint>")
-    size = F.size(words)
 
-    def ends(count: Column) -> Column:
+    def ends(words: Column, count: Column) -> Column:
         return F.when(count > 0, F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, count)),
                                          F.xxhash64(F.lit("last"), F.slice(words, -count, count)))).otherwise(none)
 
-    # The second length is that of a line with one word less.
-    both_ends = F.concat(ends(F.floor((size - 1) / 2).cast("int")), ends(F.floor((size - 2) / 2).cast("int")))
-
-    def runs(hashes: Column) -> Column:
-        last = F.least(F.size(hashes) - RUN_WORDS, F.lit(RUNS - 1))
-        return F.when(last >= RUN_WORDS - 1, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda at: (
-            F.xxhash64(F.slice(hashes, at + 1, RUN_WORDS))))).otherwise(none)
-
-    # A lambda's argument is computed once, an expression at each of its uses.
-    hashes = F.array(F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))))
-    by_words = F.concat(both_ends, F.flatten(F.transform(hashes, runs)))
+    def pairs(hashes: Column) -> Column:
+        last = F.least(F.size(hashes) - 1, F.lit(PAIRS))
+        return F.when(last > 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.xxhash64(
+            F.get(hashes, at - 1), F.get(hashes, at)))).otherwise(none)
+
+    def by_words(words: Column) -> Column:
+        # Long words say more about a line than frequent ones, which are short.
+        telling = _once(F.filter(words, lambda word: F.length(word) >= TELLING_LENGTH),
+                        lambda long: F.when(F.size(long) >= TELLING_WORDS, long).otherwise(words))
+        hashes = F.sort_array(F.array_distinct(F.transform(telling, lambda word: F.xxhash64(word))))
+        size = F.size(words)
+        # The second length is that of a line with one word less.
+        both_ends = F.concat(ends(words, F.floor((size - 1) / 2).cast("int")), ends(words, F.floor((size - 2) / 2).cast("int")))
+        return _once(hashes, lambda found: F.concat(
+            pairs(found), F.when((size < FEW_WORDS) | (F.size(found) < TELLING_WORDS), both_ends).otherwise(none)))
+
+    def runs(characters: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(characters) - 2, F.lit(1))),
+                           lambda at: F.array_join(F.slice(characters, at, 3), ""))
+
+    words = _once(F.split(line, " "), lambda split: (
+        F.when(F.size(split) * 12 < F.length(line), _once(F.split(line, ""), runs)).otherwise(split)))
     without_one = F.transform(F.sequence(F.lit(0), F.length(line)), lambda at: F.xxhash64(
         F.concat(F.substr(line, F.lit(1), at), F.substr(line, at + 2))))
     return F.array_distinct(F.concat(F.when(F.length(line).between(*ONE_EDIT_LENGTHS), without_one).otherwise(none),
-                                     F.when(F.length(line) >= WORD_KEYS_FROM, by_words).otherwise(none)))
-
-
-def candidate_pairs(documents: DataFrame) -> DataFrame:
-    """Pairs (a, b) of distinct lines that share a key and differ little in length."""
-    words = F.split("line", " ")
-    # Scripts without spaces have characters in place of words.
-    words = F.when(F.size(words) * 12 < F.length("line"), F.split("line", "")).otherwise(words)
-    keyed = (_lines(documents).select("line", words.alias("words"))
-             .select(F.xxhash64("line").alias("line_id"), F.length("line").alias("length"),
-                     F.explode(line_keys(F.col("line"), F.col("words"))).alias("key")))
-    # Most keys belong to one line only; they leave before the join.
-    shared = (keyed.groupBy("key").agg(F.collect_set(F.struct("line_id", "length")).alias("lines"))
-              .where(F.size("lines") > 1).select("key", F.inline("lines"))).checkpoint()
-    a, b = shared.alias("a"), shared.alias("b")
-    near = F.abs(F.col("a.length") - F.col("b.length")) <= allowed_edits(F.greatest("a.length", "b.length"))
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.line_id") < F.col("b.line_id")) & near)
-            .select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b")).distinct())
+                                     F.when(F.length(line) >= WORD_KEYS_FROM, _once(words, by_words)).otherwise(none)))
+
+
+def shared_keys(places: DataFrame) -> DataFrame:
+    """(key, line_id, hub): the lines of every key that different lines have, and one line of each key."""
+    keyed = places.select("line_id", F.explode("keys").alias("key"))
+    # Mixed with the key, the smallest line is another one for each key.
+    mixed = F.col("line_id").bitwiseXOR(F.col("key"))
+    shared = (keyed.groupBy("key").agg(F.min(mixed).alias("least"), F.max(mixed).alias("most")).where("least <> most")
+              .select("key", F.col("least").bitwiseXOR(F.col("key")).alias("hub"))).checkpoint()
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    return keyed.join(shared, "key").distinct()
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different lines that share a key and have different values in ``group``."""
+    a, b = members.alias("a"), members.alias("b")
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")))
+            .select(F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")).distinct())
 
 
 def _texts(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -113,24 +138,36 @@ def _texts(documents: DataFrame, places: DataFrame) -> DataFrame:
             .select("line_id", F.trim(normalised(F.col("line"))).alias("line")))
 
 
-def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line_id, group) of the distinct ``lines`` (line_id, first) that are similar to another one."""
-    pairs = candidate_pairs(documents).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose texts differ by few enough edits, as links (u, v)."""
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    words_a, words_b = F.array_distinct(F.split("line_a", " ")), F.array_distinct(F.split("line_b", " "))
-    alike = (longer < LONG_LINE) | (F.size(F.array_intersect(words_a, words_b)) >= LEAST_SHARED_WORDS * F.least(
-        F.size(words_a), F.size(words_b)))
-    edits = F.when(alike, F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(longer))).otherwise(-1)
-    links = (pairs.join(texts.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
-             .join(texts.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b")
-             .where(edits >= 0)
-             .select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint())
+    edits = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(longer))
+    near = F.abs(F.length("line_a") - F.length("line_b")) <= allowed_edits(longer)
+    return (pairs.join(texts.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
+            .join(texts.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b")
+            .where(F.when(near, edits).otherwise(-1) >= 0)
+            .select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint())
+
+
+def _groups(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     return connected_components(nodes, links).select(F.col("node").alias("line_id"), F.col("component").alias("group"))
 
 
+def similar_lines(documents: DataFrame, places: DataFrame, lines: DataFrame) -> DataFrame:
+    """(line_id, group) of the distinct ``lines`` (line_id, first) that are similar to another one."""
+    members = shared_keys(places).checkpoint()
+    wanted = members.select("line_id").distinct()
+    texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
+    with_hubs = members.where("line_id <> hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b"))
+    links = _similar(with_hubs.distinct(), texts)
+    grouped = members.join(_groups(links), "line_id", "left").select(
+        "key", "line_id", F.coalesce("group", "line_id").alias("group")).checkpoint()
+    several = grouped.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one <> other")
+    apart = candidate_pairs(grouped.join(several.select("key"), "key", "left_semi").checkpoint())
+    return _groups(links.unionByName(_similar(apart, texts)))
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_id, repeated): the positions of each document's lines that occur earlier, from 0."""
     require_checkpoint_dir(documents.sparkSession)
@@ -138,7 +175,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = places.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "at", "text_id")).alias("first"),
         F.count(F.lit(1)).alias("times")).checkpoint()
-    grouped = (lines.join(similar_lines(documents, lines), "line_id", "left")
+    grouped = (lines.join(similar_lines(documents, places, lines), "line_id", "left")
                .where((F.col("times") > 1) | F.col("group").isNotNull())
                .withColumn("group", F.coalesce("group", "line_id"))).checkpoint()
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"))
@@ -153,13 +190,12 @@ def without_repeated_lines(documents: DataFrame, removed: str | None = None) ->
 
     With ``removed``, a column of that name counts the lines taken out of each document.
     """
-    found = repeated_lines(documents).withColumnsRenamed(
-        {"doc_id": "_doc_id", "text_id": "_text_id", "repeated": "_repeated"})
-    joined = documents.join(
-        found, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_id")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_repeated", at))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    doc_id, text_id, repeated = (unused(documents, name) for name in ("found_id", "found_text", "repeated"))
+    found = repeated_lines(documents.select("doc_id", "text")).toDF(doc_id, text_id, repeated)
+    joined = documents.join(found, (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_id)), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(repeated, at))
+    text = F.when(F.col(repeated).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [text.alias(c) if c == "text" else F.col(c) for c in documents.columns if c != removed]
     if removed:
-        columns.append(F.coalesce(F.size("_repeated"), F.lit(0)).alias(removed))
+        columns.append(F.coalesce(F.size(repeated), F.lit(0)).alias(removed))
     return joined.select(*columns)

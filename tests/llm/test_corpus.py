@@ -129,11 +129,50 @@ def test_similar_lines_of_any_length_are_found(spark, words):
     want = {(a, b) for a, b in itertools.combinations(lines, 2)
             if abs(len(a) - len(b)) * 10 <= max(len(a), len(b)) and edit_distance(a, b) <= max(len(a), len(b)) * 10 // 100}
     documents = table(spark, lines)
-    ids = {r.line_id: lines[r.doc_id] for r in line_dedup.hashed_lines(documents).collect()}
-    found = {tuple(sorted((ids[r.a], ids[r.b]))) for r in line_dedup.candidate_pairs(documents).collect()}
+    places = line_dedup.hashed_lines(documents)
+    ids = {r.line_id: lines[r.doc_id] for r in places.collect()}
+    members = line_dedup.shared_keys(places).withColumn("group", F.col("line_id"))
+    found = {tuple(sorted((ids[r.a], ids[r.b]))) for r in line_dedup.candidate_pairs(members).collect()}
     assert want <= found and (want or words == 2)
 
 
+@pytest.mark.parametrize("kind, size", [("words", n) for n in (4, 8, 14, 20, 30, 60, 150)] + [("signs", 30), ("signs", 300)])
+def test_lines_with_scattered_typos_share_keys(spark, kind, size):
+    # Typos in a third of the characters that may differ; "signs" stands for scripts without spaces.
+    rng, pairs = random.Random(size), []
+    signs = [chr(0x4E00 + n) for n in range(2000)]
+    invented = ["".join(rng.choices("aeiounrstl", k=rng.choice((2, 3, 4, 5, 6, 7, 8, 9)))) for _ in range(3000)]
+    for _ in range(200):
+        line = " ".join(rng.choices(invented, k=size)) if kind == "words" else "".join(rng.choices(signs, k=size))
+        copy = list(line)
+        for at in rng.sample([n for n, c in enumerate(line) if c != " "], max(1, len(line) // 30)):
+            copy[at] = rng.choice(signs if kind == "signs" else "bcdfghkm")
+        pairs.append((line, "".join(copy)))
+    met = F.arrays_overlap(line_dedup.line_keys(F.col("a")), line_dedup.line_keys(F.col("b")))
+    assert spark.createDataFrame(pairs, "a string, b string").where("length(a) >= 10").agg(
+        F.avg(met.cast("int"))).first()[0] >= 0.9
+
+
+def test_groups_of_similar_lines_match_brute_force(spark):
+    rng, lines = random.Random(3), []
+    for seed in range(12):
+        for _ in range(rng.choice((1, 2, 12))):
+            words = prose(seed, 24).split()
+            for at in rng.sample(range(24), rng.choice((0, 1, 1, 2))):
+                words[at] = rng.choice(WORDS)
+            lines.append(" ".join(words))
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if edit_distance(lines[a], lines[b]) * 10 <= max(len(lines[a]), len(lines[b])):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    documents = table(spark, lines).withColumnsRenamed({"first": "repeated", "words": "found_id"})
+    got = line_dedup.without_repeated_lines(documents).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [line if group[n] == n else "" for n, line in enumerate(lines)]
+    assert line_dedup.without_repeated_lines(documents.limit(0)).columns == documents.columns
+    assert line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
+
+
 def test_lines_at_exactly_the_least_similarity_are_one(spark):
     # 10, 20 and 100 characters with 1, 2 and 10 of them changed.
     pairs = [("abcde fghi", "abcde fghx"), ("bade kilo menu sorta", "bade kilo menu sorxx"),
