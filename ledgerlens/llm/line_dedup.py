@@ -1,8 +1,8 @@
 """Repeated lines across documents, also with small edits, cut down to their first occurrence.
 
 Lines are normalised to lower-case letters and digits with single spaces. Equal ones are one line.
-Lines that may be similar meet on keys that small edits leave alone: neighbouring pairs among the hashes
-of their longer words, in order, and for short lines their beginning and end, or the line with each
+Lines that may be similar meet on keys that small edits leave alone: pairs of longer words, neighbours in
+the order of their hashes, or four words where most are short, and for short lines their beginning and end, or the line with each
 character left out. Scripts without spaces have runs of three characters in place of words.
 
 Each key first compares its lines with one of them only, a different one per key, by edit distance. Groups
@@ -33,7 +33,7 @@ ONE_EDIT_LENGTHS = (9, 19)
 WORD_KEYS_FROM = 18
 TELLING_LENGTH = 5
 TELLING_WORDS = 8
-PAIRS = 6
+KEYS = 6
 FEW_WORDS = 16
 # A table of keys of up to so many rows, 16 bytes each, is broadcast; a larger one is shuffled.
 BROADCAST_KEYS = 2_000_000
@@ -78,32 +78,35 @@ def line_keys(line: Column) -> Column:
         return F.when(count > 0, F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, count)),
                                          F.xxhash64(F.lit("last"), F.slice(words, -count, count)))).otherwise(none)
 
-    def pairs(hashes: Column) -> Column:
-        last = F.least(F.size(hashes) - 1, F.lit(PAIRS))
-        return F.when(last > 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.xxhash64(
-            F.get(hashes, at - 1), F.get(hashes, at)))).otherwise(none)
+    def neighbours(words: Column, count: int, most: int = KEYS) -> Column:
+        """At most ``most`` keys of ``count`` words each, neighbours in the order of their hashes."""
+        hashes = F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
+        return _once(hashes, lambda found: F.when(F.size(found) >= count, F.transform(
+            F.sequence(F.lit(1), F.greatest(F.least(F.size(found) - count + 1, F.lit(most)), F.lit(1))),
+            lambda at: F.xxhash64(F.slice(found, at, count)))).otherwise(none))
 
     def by_words(words: Column) -> Column:
         # Long words say more about a line than frequent ones, which are short.
-        telling = _once(F.filter(words, lambda word: F.length(word) >= TELLING_LENGTH),
-                        lambda long: F.when(F.size(long) >= TELLING_WORDS, long).otherwise(words))
-        hashes = F.sort_array(F.array_distinct(F.transform(telling, lambda word: F.xxhash64(word))))
+        found = _once(F.filter(words, lambda word: F.length(word) >= TELLING_LENGTH), lambda long: (
+            F.when(F.size(long) >= TELLING_WORDS, neighbours(long, 2)).otherwise(neighbours(words, 4, 2 * KEYS))))
         size = F.size(words)
         # The second length is that of a line with one word less.
         both_ends = F.concat(ends(words, F.floor((size - 1) / 2).cast("int")), ends(words, F.floor((size - 2) / 2).cast("int")))
-        return _once(hashes, lambda found: F.concat(
-            pairs(found), F.when((size < FEW_WORDS) | (F.size(found) < TELLING_WORDS), both_ends).otherwise(none)))
+        return _once(found, lambda keys: F.concat(
+            keys, F.when((size < FEW_WORDS) | (F.size(keys) < KEYS), both_ends).otherwise(none)))
 
     def runs(characters: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.greatest(F.size(characters) - 2, F.lit(1))),
                            lambda at: F.array_join(F.slice(characters, at, 3), ""))
 
-    words = _once(F.split(line, " "), lambda split: (
-        F.when(F.size(split) * 12 < F.length(line), _once(F.split(line, ""), runs)).otherwise(split)))
+    # Scripts without spaces have few and long words.
+    by_signs = _once(F.split(line, ""), lambda signs: neighbours(runs(signs), 2))
+    keys = _once(F.split(line, " "), lambda words: F.when(
+        F.size(words) * 12 < F.length(line), by_signs).otherwise(by_words(words)))
     without_one = F.transform(F.sequence(F.lit(0), F.length(line)), lambda at: F.xxhash64(
         F.concat(F.substr(line, F.lit(1), at), F.substr(line, at + 2))))
     return F.array_distinct(F.concat(F.when(F.length(line).between(*ONE_EDIT_LENGTHS), without_one).otherwise(none),
-                                     F.when(F.length(line) >= WORD_KEYS_FROM, _once(words, by_words)).otherwise(none)))
+                                     F.when(F.length(line) >= WORD_KEYS_FROM, keys).otherwise(none)))
 
 
 def shared_keys(places: DataFrame) -> DataFrame:
