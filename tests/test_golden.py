@@ -130,7 +130,7 @@ def test_ingestion_is_idempotent(spark, landing, tmp_path):
     first = jobs.ingest_transactions(spark, landing, store_root=store).count()
     again = jobs.ingest_transactions(spark, landing, store_root=store)
     assert first == again.count() == 4
-    parts = {p.name for p in (tmp_path / "store" / "transactions").iterdir() if p.name.startswith("block_bucket=")}
+    parts = {p.name for p in (tmp_path / "store" / "transactions").rglob("block_bucket=*")}
     assert parts == {"block_bucket=0"}
 
 
