@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.names import unused
 from ledgerlens.session import require_checkpoint_dir
 
 WINDOW = 10
@@ -167,6 +168,6 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark passage occurs, with their columns as they were."""
-    column = "_benchmark_hits"
+    column = unused(documents, "benchmark_hits")
     return (with_benchmark_hits(documents, benchmark, column)
             .where(F.size(F.col(column)["items"]) == 0).drop(column))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.names import unused
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import require_checkpoint_dir
 
@@ -217,5 +218,6 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with its columns as they were."""
-    kept = near_duplicate_groups(documents).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    name = unused(documents, "kept_id")
+    kept = near_duplicate_groups(documents).where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")

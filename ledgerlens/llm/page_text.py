@@ -43,9 +43,9 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 def page_lines(html: str) -> tuple[list[str], list[bool]]:
     """The page's lines, empty where boilerplate stood, and whether each lies in a marked article."""
-    html = _CUT_TAG.sub("", _INVISIBLE.sub(" ", html))
+    html = _CUT_TAG.sub("", _INVISIBLE.sub(lambda found: " " if found[1] else "", html))
     lines, inside, words = [], [], []
-    skipped, depth, articles, at = None, 0, 0, 0
+    skipped, depth, articles, seen, at = None, 0, 0, False, 0
 
     def end_line() -> None:
         line = " ".join(unescape("".join(words)).split())
@@ -59,6 +59,9 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             words.append(html[at:tag.start()])
         at = tag.end()
         closing, name = tag[1], (tag[2] or "").lower()
+        if skipped is not None and not seen and name in ("article", "main") and not closing:
+            # What holds the article is no boilerplate, whatever its name says.
+            skipped = None
         if skipped is not None:
             if name == skipped and not tag[3].endswith("/"):
                 depth += -1 if closing else 1
@@ -74,12 +77,13 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
                 articles = max(0, articles - 1)
         elif name in ("article", "main"):
             articles += 1
+            seen = True
         elif name not in _VOID and name not in ("html", "body") and (
                 name in _BOILERPLATE or name == "header" and not articles or _BOILERPLATE_NAME.search(tag[3] or "")):
-            end_line()
             skipped, depth = name, 1
-            lines.append("")
-            inside.append(articles > 0)
+            if name in _BLOCKS or name in _BOILERPLATE:
+                lines.append("")
+                inside.append(articles > 0)
     if skipped is None:
         words.append(html[at:])
         end_line()

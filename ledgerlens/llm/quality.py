@@ -14,6 +14,7 @@ labeller finds junk, every document is fine.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.names import unused
+
 # The scorer is fitted on at most about so many documents, chosen by a hash of their text.
 FIT_DOCUMENTS = 8_000
+SAMPLE_HASHES = 1 << 40
 HASHED_PAIRS = 1024
 JUNK_LIMIT = 0.5
 
@@ -141,6 +145,11 @@ def _patterns(votes: list[str]) -> np.ndarray:
     return np.array([[int(v) for v in pattern] for pattern in votes])
 
 
+def sampled_hashes(share: float) -> int:
+    """How many of ``SAMPLE_HASHES`` hash values stand for a ``share`` of the texts; never none."""
+    return math.ceil(min(1.0, share) * SAMPLE_HASHES)
+
+
 def fit_quality(documents: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.ndarray | None:
     """The scorer's weights, from the votes of all documents; None if no labeller finds junk."""
     seen = documents.select(_votes(F.col("text")).alias("votes")).groupBy("votes").count().collect()
@@ -155,9 +164,8 @@ def fit_quality(documents: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> np.
             yield pd.DataFrame({"votes": ["".join(map(str, vote(t))) for t in texts],
                                 "features": [features(t).tobytes() for t in texts]})
 
-    share = min(1.0, fit_documents / counts.sum())
     sample = (documents.select("text")
-              .where(F.pmod(F.xxhash64("text", F.lit("quality")), F.lit(1_000_000)) < int(share * 1_000_000))
+              .where(F.pmod(F.xxhash64("text", F.lit("quality")), F.lit(SAMPLE_HASHES)) < sampled_hashes(fit_documents / counts.sum()))
               .mapInPandas(featured, "votes string, features binary")
               .limit(2 * fit_documents).collect())
     if not sample:
@@ -188,5 +196,6 @@ def quality_scores(documents: DataFrame) -> DataFrame:
 
 def without_junk(documents: DataFrame) -> DataFrame:
     """The documents that are more likely fine than junk, with their columns as they were."""
-    return (documents.withColumn("_junk", junk_chance(F.col("text"), fit_quality(documents)))
-            .where(F.col("_junk") < JUNK_LIMIT).drop("_junk"))
+    junk = unused(documents, "junk")
+    return (documents.withColumn(junk, junk_chance(F.col("text"), fit_quality(documents)))
+            .where(F.col(junk) < JUNK_LIMIT).drop(junk))

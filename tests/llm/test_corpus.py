@@ -233,7 +233,11 @@ def test_vector_search_matches_all_products(spark):
      "<div class='ad'>Buy</div><p>x &lt; y</article><footer>(c)</footer>", "Title\nOne two three four\nx < y"),
     ("<article><p>Kept.</p><section id=comments><p>First!</p></section><form>Name</form></article>", "Kept."),
     ("<script>var a = '<p>no</p>'</script><main><p>cut off he", "cut off he"),
-    ("<article><p>whole</p><foo", "whole")])
+    ("<article><p>whole</p><foo", "whole"),
+    ("<div class='layout with-sidebar'><p>Top</p><article><p>Kept.</p></article></div><p>End</p>", "Kept."),
+    ("<article><p>wo<!-- x -->rd</p></article>", "word"),
+    ("<article><p>One <span class='ad'>Buy</span> line.</p><div class='related'><article>Next</article></div></article>",
+     "One line.")])
 def test_page_text(html, text):
     assert page_text.main_text(html) == text
 
@@ -303,3 +307,16 @@ def test_quality_tells_junk_without_labels(spark):
     assert len(kept & set(range(200))) >= 195 and len(kept & set(range(200, 260))) <= 5
     assert kept >= set(range(260, 260 + len(ODD)))
     assert quality.without_junk(documents.limit(0)).columns == documents.columns
+
+
+def test_a_small_share_still_samples_some_texts():
+    assert quality.sampled_hashes(1e-15) == 1 and quality.sampled_hashes(3) == quality.SAMPLE_HASHES
+
+
+def test_columns_named_like_temporary_ones_are_kept(spark):
+    documents = spark.createDataFrame([(1, prose(1, 60), 5, 6, 7)],
+                                      "doc_id long, text string, junk int, benchmark_hits int, kept_id int")
+    benchmark = spark.createDataFrame([(1, prose(2, 20))], "item_id long, text string")
+    for kept in (quality.without_junk(documents), near_duplicates.without_near_duplicates(documents),
+                 decontamination.without_benchmark_passages(documents, benchmark)):
+        assert kept.columns == documents.columns and tuple(kept.first())[2:] == (5, 6, 7)
