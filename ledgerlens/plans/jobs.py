@@ -337,6 +337,12 @@ def block_fee_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.block_fee_market(d.landed("chain_headers"), d.landed("chain_receipts"))
 
 
+def contract_method_gas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contract methods use up the gas, what their callers pay and how often calls fail."""
+    d = ChainData(spark, data_dir)
+    return settlement.contract_method_gas(d.blocks, d.landed("chain_receipts"), d.registry)
+
+
 # ---- time series ----------------------------------------------------------------------
 
 def hourly_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,22 @@ def test_block_fee_market(spark, folder):
                             sum(failed for failed, *_ in own), ether(fees), ether(fees - sum(base * gas for _, gas, _ in own)),
                             pytest.approx(float(ether(fees)) / len(own)) if own else None)
     assert {r[0]: tuple(r)[1:] for r in jobs.block_fee_market(spark, sf_dir(folder)).collect()} == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_contract_method_gas(spark, folder):
+    data, calls, want = ChainData(spark, sf_dir(folder)), {}, defaultdict(list)
+    receipts = receipts_of(data)
+    for tx in data.blocks.select(F.inline("transactions")).collect():
+        if tx.to is not None and tx.hash is not None and len(tx.input or "") >= 10:
+            calls.setdefault(tx.hash.lower(), set()).add(
+                (tx.to.lower(), tx.input[:10].lower(), tx["from"].lower() if tx["from"] else None))
+    for tx_hash, copies in calls.items():
+        if tx_hash in receipts:
+            contract, method, caller = min(copies, key=lambda c: tuple((v is not None, v) for v in c))
+            want[contract, method].append((caller, *receipts[tx_hash][1:]))
+    total = sum(r[2] for r in receipts.values())
+    got = {(r.contract_address, r.method): tuple(r)[3:] for r in jobs.contract_method_gas(spark, sf_dir(folder)).collect()}
+    assert got == {key: (len(own), sum(c[1] for c in own), len({c[0] for c in own} - {None}), sum(c[2] for c in own),
+                         Decimal(sum(c[3] for c in own)).scaleb(-18), pytest.approx(sum(c[2] for c in own) / total))
+                   for key, own in want.items()}
