@@ -41,7 +41,11 @@ def block_bucket(block_number: Column) -> Column:
     return F.floor(block_number / F.lit(BLOCKS_PER_BUCKET)).cast("bigint")
 
 
-def parse_transactions(blocks: DataFrame) -> DataFrame:
+TRANSACTION_FIELDS = ("hash", "from", "to", "value", "gasPrice")
+
+
+def parse_transactions(blocks: DataFrame, texts: tuple[str, ...] = ("hash", "from", "to"),
+                       sender: str | None = None) -> DataFrame:
     """One row per transaction of the kept copy of each landed block, decoded, with ``defect``
     NULL when it is valid.
 
@@ -51,11 +55,23 @@ def parse_transactions(blocks: DataFrame) -> DataFrame:
     (hash, transactions) per block is merged map-side, so however many times a block was
     landed, each map task sends one entry per distinct copy. Blocks whose number or hash does
     not decode are left out; ``unreadable_rejects`` lists them. Rows are not de-duplicated within the kept copy.
+
+    Only the hash and addresses in ``texts`` are shuffled, most of a transaction's size; of the others
+    nothing is kept but whether they are missing, which makes a transaction malformed. With a ``sender``
+    (lower-case), only its transactions are shuffled, and ``tx_index`` counts them alone.
     """
     # Field arrays first, so the scan reads only these nested fields (never ``input``).
-    fields = ["hash", "from", "to", "value", "gasPrice"]
+    fields = [f for f in TRANSACTION_FIELDS if f != "to" or f in texts]
     zipped = F.arrays_zip(*[F.col("transactions")[f].alias(f) for f in fields])
-    normalised = F.transform(zipped, lambda t: F.struct(*[F.lower(t[f]).alias(f) for f in fields]))
+    if sender is not None:
+        zipped = F.filter(zipped, lambda t: F.lower(t["from"]) == F.lit(sender))
+
+    def shuffled(t: Column, name: str) -> Column:
+        if name not in fields:
+            return F.lit(None).cast("string")
+        return F.lower(t[name]) if name in ("value", "gasPrice", *texts) else F.when(t[name].isNotNull(), F.lit(""))
+
+    normalised = F.transform(zipped, lambda t: F.struct(*[shuffled(t, f).alias(f) for f in TRANSACTION_FIELDS]))
     copies = (blocks.select(hex_to_long(F.col("number")).alias("block_number"),
                             F.lower(F.col("hash")).alias("block_hash"), normalised.alias("txs"))
               .where(F.col("block_number").isNotNull() & F.col("block_hash").isNotNull()))
@@ -209,6 +225,12 @@ def decode_transactions(blocks: DataFrame) -> DataFrame:
     return transactions_from_parsed(parse_transactions(blocks))
 
 
+def decode_prices(blocks: DataFrame) -> DataFrame:
+    """(block_number, tx_index, value_eth, gas_price_gwei) of the transactions table, without shuffling its texts."""
+    return transactions_from_parsed(parse_transactions(blocks, texts=())).select(
+        "block_number", "tx_index", "value_eth", "gas_price_gwei")
+
+
 def decode_transfers(logs: DataFrame, **token) -> DataFrame:
     """The token_transfers table: one row per distinct Transfer log of the token."""
     return transfers_from_parsed(parse_transfers(logs, **token))

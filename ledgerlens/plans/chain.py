@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import decode
 from ledgerlens.operators.labels import EntityRegistry
+from ledgerlens.operators.wallets import wallet_key
 from ledgerlens.sources.landed import read_blocks, read_landed, read_logs, read_registry, table_path
 from ledgerlens.sources.tables import path_exists
 
@@ -54,6 +55,15 @@ class ChainData:
     def transactions(self) -> DataFrame:
         return decode.decode_transactions(self.blocks)
 
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The transactions without their texts, for counts and gas prices."""
+        return decode.decode_prices(self.blocks)
+
+    def transactions_sent_by(self, address: str) -> DataFrame:
+        """The transactions of one sender, in order; the others leave before anything is shuffled."""
+        return decode.transactions_from_parsed(decode.parse_transactions(self.blocks, sender=wallet_key(address)))
+
     @cached_property
     def transfers(self) -> DataFrame:
         return decode.decode_transfers(self.logs)

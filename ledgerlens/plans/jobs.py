@@ -82,7 +82,7 @@ def decoded_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed block: transactions and transfers saved, zeros included."""
     d = ChainData(spark, data_dir)
-    return overview.ingest_summary(d.headers, d.transactions, d.transfers)
+    return overview.ingest_summary(d.headers, d.prices, d.transfers)
 
 
 # ---- overview -------------------------------------------------------------------------
@@ -90,23 +90,23 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_kpis(spark: SparkSession, data_dir: str, threshold=WHALE_THRESHOLD) -> DataFrame:
     """Headline counts, token volume and whale count, as numbers and display text."""
     d = ChainData(spark, data_dir)
-    return overview.overview_kpis(d.transactions, d.transfers, threshold)
+    return overview.overview_kpis(d.prices, d.transfers, threshold)
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The console summary: counts and token volume rounded to cents, with display text."""
     d = ChainData(spark, data_dir)
-    return overview.summary_totals(d.transactions, d.transfers)
+    return overview.summary_totals(d.prices, d.transfers)
 
 
 def block_activity(spark: SparkSession, data_dir: str, n: int | None = 20) -> DataFrame:
     """Transaction count and mean gas price of the latest blocks that have transactions."""
-    return overview.block_activity(ChainData(spark, data_dir).transactions, n)
+    return overview.block_activity(ChainData(spark, data_dir).prices, n)
 
 
 def average_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global mean, minimum and maximum gas price over all transactions."""
-    return overview.average_gas_price(ChainData(spark, data_dir).transactions)
+    return overview.average_gas_price(ChainData(spark, data_dir).prices)
 
 
 def active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +171,13 @@ def top_senders_approx(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 def wallet_summary(spark: SparkSession, data_dir: str, wallet: str = EXCHANGE_HOT_WALLET) -> DataFrame:
     """A wallet's label with its outbound transaction and token transfer counts."""
     d = ChainData(spark, data_dir)
-    return wallets.wallet_summary(d.transactions, d.transfers, d.registry, wallet)
+    return wallets.wallet_summary(d.transactions_sent_by(wallet), d.transfers, d.registry, wallet)
 
 
 def wallet_eth_history(spark: SparkSession, data_dir: str, wallet: str = EXCHANGE_HOT_WALLET) -> DataFrame:
     """Native transactions sent by a wallet, newest first, recipients labelled."""
     d = ChainData(spark, data_dir)
-    return wallets.wallet_eth_history(d.transactions, d.registry, wallet)
+    return wallets.wallet_eth_history(d.transactions_sent_by(wallet), d.registry, wallet)
 
 
 def wallet_token_history(spark: SparkSession, data_dir: str, wallet: str = EXCHANGE_HOT_WALLET) -> DataFrame:
@@ -354,7 +354,7 @@ def hourly_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_gas_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gas price level and spread per hour of block time."""
     d = ChainData(spark, data_dir)
-    return timeseries.hourly_gas_price(d.transactions, d.headers)
+    return timeseries.hourly_gas_price(d.prices, d.headers)
 
 
 def exchange_hourly_netflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def round_amount_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling mean and spread of per-block mean gas price over 20 blocks with transactions."""
-    return timeseries.gas_volatility(ChainData(spark, data_dir).transactions)
+    return timeseries.gas_volatility(ChainData(spark, data_dir).prices)
 
 
 # ---- distributions --------------------------------------------------------------------
@@ -400,7 +400,7 @@ def transfer_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 def gas_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail gas prices."""
-    return distribution.gas_price_quantiles(ChainData(spark, data_dir).transactions)
+    return distribution.gas_price_quantiles(ChainData(spark, data_dir).prices)
 
 
 # ---- landing audits -------------------------------------------------------------------

@@ -42,6 +42,16 @@ def test_landed_scan_reads_only_needed_fields(spark, landing, capsys):
     assert "input:" not in text  # the calldata of transactions is never read
 
 
+def test_gas_prices_are_decoded_without_recipients(spark, landing, capsys):
+    fields = plan(jobs.average_gas_price(spark, landing), capsys).split("transactions:array<struct<")[1].split(">")[0]
+    assert sorted(f.split(":")[0] for f in fields.split(",")) == ["from", "gasPrice", "hash", "value"]
+
+
+def test_other_senders_leave_before_the_shuffle(spark, landing, capsys):
+    text = plan(jobs.wallet_eth_history(spark, landing), capsys)
+    assert text.index("filter(arrays_zip(") < text.rindex("Exchange\n") and "input:" not in text
+
+
 def test_labels_are_broadcast(spark, landing, capsys):
     assert "BroadcastHashJoin" in plan(jobs.top_senders(spark, landing), capsys)
 
