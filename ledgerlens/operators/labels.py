@@ -31,20 +31,12 @@ class EntityRegistry:
                          .where(F.col("address").isNotNull())
                          .groupBy("address")
                          .agg(F.min("label").alias("label"), F.min("category").alias("category")))
-        self._lookup = None
-
-    @property
-    def lookup(self) -> DataFrame:
-        """The entities, broadcast when their size allows it (checked once)."""
-        if self._lookup is None:
-            self._lookup = self.entities
-        return self._lookup
 
     def with_label(self, df: DataFrame, address_col: str, label_col: str) -> DataFrame:
         """Add ``label_col``: the label of ``address_col`` by the label rule."""
         n = next(_ids)
         key, hit = f"__lk{n}", f"__lv{n}"
-        dim = self.lookup.select(F.col("address").alias(key), F.col("label").alias(hit))
+        dim = self.entities.select(F.col("address").alias(key), F.col("label").alias(hit))
         joined = df.join(dim, address_key(F.col(address_col)) == F.col(key), "left")
         return joined.withColumn(label_col, label_or_fallback(F.col(address_col), F.col(hit))).drop(key, hit)
 
@@ -53,12 +45,7 @@ class EntityRegistry:
         """Add ``category_col``: the registry category of ``address_col`` (``default`` on a miss or NULL)."""
         n = next(_ids)
         key, hit = f"__ck{n}", f"__cv{n}"
-        dim = self.lookup.select(F.col("address").alias(key), F.col("category").alias(hit))
+        dim = self.entities.select(F.col("address").alias(key), F.col("category").alias(hit))
         joined = df.join(dim, address_key(F.col(address_col)) == F.col(key), "left")
         value = F.col(hit) if default is None else F.coalesce(F.col(hit), F.lit(default))
         return joined.withColumn(category_col, value).drop(key, hit)
-
-
-def label_addresses(addresses: DataFrame, registry: EntityRegistry, address_col: str = "address") -> DataFrame:
-    """Each address with its label (the resolve-labels view)."""
-    return registry.with_label(addresses, address_col, "label").select(address_col, "label")

@@ -14,8 +14,6 @@ from ledgerlens.constants import WHALE_THRESHOLD
 from ledgerlens.functions.addresses import address_key
 from ledgerlens.operators.labels import EntityRegistry
 
-ZERO_AMOUNT = "CAST(0 AS DECIMAL(38,6))"
-
 
 def wallet_key(wallet: str) -> str:
     """A wallet parameter as stored: lower case, surrounding white space removed."""
@@ -173,8 +171,8 @@ def address_labels(transactions: DataFrame, transfers: DataFrame, registry: Enti
 def entity_activity(transactions: DataFrame, transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """Every registry entity, seen or not: transfers sent and received, amounts, transactions sent.
 
-    The facts are first cut to registry addresses with a size-checked broadcast semi-join,
-    so only entity rows reach the aggregation shuffle.
+    The facts are first cut to registry addresses with a semi-join, so only entity rows reach the
+    aggregation shuffle.
     """
     keys = registry.select(address_key(F.col("address")).alias("address")).distinct()
     flows = _flow_sides(transfers).join(keys, "address", "left_semi").groupBy("address").agg(
@@ -206,15 +204,13 @@ def entity_flow_matrix(transfers: DataFrame, registry: EntityRegistry, threshold
         F.count_if(F.col("amount") >= F.lit(threshold)).alias("whale_count"))
 
 
-def whale_feed(transfers: DataFrame, registry: EntityRegistry, threshold=WHALE_THRESHOLD,
-               keep_log_index: bool = False) -> DataFrame:
+def whale_feed(transfers: DataFrame, registry: EntityRegistry, threshold=WHALE_THRESHOLD) -> DataFrame:
     """Every transfer of at least the threshold, newest first, both ends labelled; no limit."""
     whales = transfers.where(F.col("amount") >= F.lit(threshold))
     labelled = registry.with_label(registry.with_label(whales, "from_address", "from_entity"),
                                    "to_address", "to_entity")
-    cols = ["block_number"] + (["log_index"] if keep_log_index else []) + [
-        F.col("amount").alias("usdt_amount"), "from_address", "to_address", "tx_hash", "from_entity", "to_entity"]
-    return (labelled.orderBy(F.desc("block_number"), F.desc("amount"), F.asc("log_index")).select(*cols))
+    return labelled.orderBy(F.desc("block_number"), F.desc("amount"), F.asc("log_index")).select(
+        "block_number", F.col("amount").alias("usdt_amount"), "from_address", "to_address", "tx_hash", "from_entity", "to_entity")
 
 
 def contract_deployments(transactions: DataFrame, registry: EntityRegistry) -> DataFrame:
