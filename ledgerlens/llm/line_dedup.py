@@ -35,6 +35,10 @@ TELLING_LENGTH = 5
 TELLING_WORDS = 8
 KEYS = 6
 FEW_WORDS = 16
+# The last bits of a line's id hold its length on a scale of 2% steps. Similar lines are at most six steps apart.
+LENGTH_BITS = 10
+LENGTH_STEP = 1.02
+NEAR_STEPS = 6
 # A table of keys of up to so many rows, 16 bytes each, is broadcast; a larger one is shuffled.
 BROADCAST_KEYS = 2_000_000
 
@@ -49,6 +53,18 @@ def allowed_edits(length: Column) -> Column:
     return F.floor(length * EDITS_PERCENT / 100).cast("int")
 
 
+def line_id(line: Column) -> Column:
+    """A hash of the line that ends in the scale of its length."""
+    scale = F.least(F.floor(F.log(LENGTH_STEP, F.length(line))), F.lit(2**LENGTH_BITS - 1))
+    return F.shiftleft(F.xxhash64(line), LENGTH_BITS).bitwiseOR(scale)
+
+
+def near_lengths(a: Column, b: Column) -> Column:
+    """Whether lines with the ids ``a`` and ``b`` have lengths of which similar lines can be."""
+    scale = F.lit(2**LENGTH_BITS - 1)
+    return F.abs(a.bitwiseAND(scale) - b.bitwiseAND(scale)) <= NEAR_STEPS
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_id, at, line) for every line with letters or digits."""
     # Hashed before its lines are exploded, a text isn't copied beside each of them. The outer form keeps
@@ -61,7 +77,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def hashed_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_id, at, line_id, keys) for every line with letters or digits."""
-    return _lines(documents).select("doc_id", "text_id", "at", F.xxhash64("line").alias("line_id"),
+    return _lines(documents).select("doc_id", "text_id", "at", line_id(F.col("line")).alias("line_id"),
                                     line_keys(F.col("line")).alias("keys"))
 
 
@@ -122,9 +138,10 @@ def shared_keys(places: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different lines that share a key and have different values in ``group``."""
+    """Pairs (a, b) of lines of near lengths that share a key and have different values in ``group``."""
     a, b = members.alias("a"), members.alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")))
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group"))
+                   & near_lengths(F.col("a.line_id"), F.col("b.line_id")))
             .select(F.least("a.line_id", "b.line_id").alias("a"), F.greatest("a.line_id", "b.line_id").alias("b")).distinct())
 
 
@@ -141,14 +158,33 @@ def _texts(documents: DataFrame, places: DataFrame) -> DataFrame:
             .select("line_id", F.trim(normalised(F.col("line"))).alias("line")))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def within_edits(a: Column, b: Column, allowed: Column) -> Column:
+    """Whether the lines ``a`` and ``b`` are at most ``allowed`` edits apart.
+
+    Most copies are told without their full distance: replacing each changed word takes few enough edits,
+    or a comparison for a quarter of the edits finds them.
+    """
+    def distance(most: Column) -> Column:
+        return F.call_function("levenshtein", a, b, most.cast("int"))
+
+    words_a, words_b = F.split(a, " "), F.split(b, " ")
+    changed = F.zip_with(words_a, words_b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y))))
+    return (F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
+            .when((F.size(words_a) == F.size(words_b))
+                  & (F.aggregate(changed, F.lit(0), lambda total, edits: total + edits) <= allowed), True)
+            .when(distance(F.floor(allowed / 4)) >= 0, True)
+            .otherwise(distance(allowed) >= 0))
+
+
+def _similar(pairs: DataFrame, documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose texts differ by few enough edits, as links (u, v)."""
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    edits = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed_edits(longer))
-    near = F.abs(F.length("line_a") - F.length("line_b")) <= allowed_edits(longer)
     return (pairs.join(texts.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
             .join(texts.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b")
-            .where(F.when(near, edits).otherwise(-1) >= 0)
+            .where(within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(longer)))
             .select(F.col("a").alias("u"), F.col("b").alias("v")).checkpoint())
 
 
@@ -160,15 +196,14 @@ def _groups(links: DataFrame) -> DataFrame:
 def similar_lines(documents: DataFrame, places: DataFrame, lines: DataFrame) -> DataFrame:
     """(line_id, group) of the distinct ``lines`` (line_id, first) that are similar to another one."""
     members = shared_keys(places).checkpoint()
-    wanted = members.select("line_id").distinct()
-    texts = _texts(documents, lines.select("line_id", "first").join(wanted, "line_id")).checkpoint()
-    with_hubs = members.where("line_id <> hub").select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b"))
-    links = _similar(with_hubs.distinct(), texts)
+    with_hubs = (members.where((F.col("line_id") != F.col("hub")) & near_lengths(F.col("line_id"), F.col("hub")))
+                 .select(F.least("line_id", "hub").alias("a"), F.greatest("line_id", "hub").alias("b")).distinct())
+    links = _similar(with_hubs, documents, lines)
     grouped = members.join(_groups(links), "line_id", "left").select(
         "key", "line_id", F.coalesce("group", "line_id").alias("group")).checkpoint()
     several = grouped.groupBy("key").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one <> other")
     apart = candidate_pairs(grouped.join(several.select("key"), "key", "left_semi").checkpoint())
-    return _groups(links.unionByName(_similar(apart, texts)))
+    return _groups(links.unionByName(_similar(apart, documents, lines)))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

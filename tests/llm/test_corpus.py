@@ -153,6 +153,26 @@ def test_lines_with_scattered_typos_share_keys(spark, kind, size):
         F.avg(met.cast("int"))).first()[0] >= 0.9
 
 
+def test_early_decisions_on_similar_lines_equal_the_full_edit_distance(spark):
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(600):
+        words = ["".join(rng.choices("abcde", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 40))]
+        other = list(" ".join(words))
+        for _ in range(rng.randint(0, max(1, len(other) // 6))):
+            at = rng.randrange(len(other) + 1)
+            other[at:at + rng.randint(0, 1)] = rng.choice(["", "x", " ", "yz"])
+        pairs.append((" ".join(words), " ".join("".join(other).split())))
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    allowed = line_dedup.allowed_edits(F.greatest(F.length("a"), F.length("b")))
+    early = line_dedup.within_edits(F.col("a"), F.col("b"), allowed)
+    near = line_dedup.near_lengths(line_dedup.line_id(F.col("a")), line_dedup.line_id(F.col("b")))
+    rows = frame.select(early.alias("early"), near.alias("near"), (F.levenshtein("a", "b") <= allowed).alias("full")).collect()
+    assert all(row.early == row.full for row in rows)
+    assert all(row.near for row in rows if row.full)
+    assert 100 < sum(row.full for row in rows) < 500
+
+
 def test_groups_of_similar_lines_match_brute_force(spark):
     rng, lines = random.Random(3), []
     for seed in range(12):
