@@ -193,6 +193,16 @@ def test_groups_of_similar_lines_match_brute_force(spark):
     assert line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_texts_stay_where_they_are_while_lines_leave_them(spark, monkeypatch):
+    documents = table(spark, [f"{prose(1, 30)}\n{prose(n, 30)}" for n in (2, 3, 4)])
+    few = line_dedup.without_repeated_lines(documents)
+    assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(line_dedup, "BROADCAST_DOCUMENTS", 0)
+    many = line_dedup.without_repeated_lines(documents)
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert few.where("instr(text, '\n') = 0").count() == 2
+
+
 def test_lines_at_exactly_the_least_similarity_are_one(spark):
     # 10, 20 and 100 characters with 1, 2 and 10 of them changed.
     pairs = [("abcde fghi", "abcde fghx"), ("bade kilo menu sorta", "bade kilo menu sorxx"),
