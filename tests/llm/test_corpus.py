@@ -203,6 +203,16 @@ def test_texts_stay_where_they_are_while_lines_leave_them(spark, monkeypatch):
     assert few.where("instr(text, '\n') = 0").count() == 2
 
 
+def test_edits_are_counted_as_by_the_full_table():
+    rng = random.Random(5)
+    for _ in range(300):
+        a, b = ("".join(rng.choices("ab é漢", k=rng.randint(0, 40))) for _ in range(2))
+        for other in (b, a[:10] + b[:3] + a[12:]):
+            edits = edit_distance(a, other)
+            assert line_dedup.edits_between(a, other) == edits
+            assert [line_dedup.are_within_edits(a, other, n) for n in (edits - 1, edits)] == [False, True]
+
+
 def test_lines_at_exactly_the_least_similarity_are_one(spark):
     # 10, 20 and 100 characters with 1, 2 and 10 of them changed.
     pairs = [("abcde fghi", "abcde fghx"), ("bade kilo menu sorta", "bade kilo menu sorxx"),
