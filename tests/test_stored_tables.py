@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import decode
 from ledgerlens.plans import ingest, jobs
@@ -108,3 +109,18 @@ def test_rejects_without_a_number_are_stored_once(spark, scratch_dir):
     for _ in range(2):
         ingest.ingest_logs(logs, TableStore(spark, scratch_dir), "append")
     assert TableStore(spark, scratch_dir).read("rejects").count() == len(unnumbered)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_batch_has_one_file_per_small_partition(spark, tmp_path, adaptive):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    store = TableStore(spark, str(tmp_path))
+    totals = spark.range(0, 400, 1, 8).select(
+        F.concat(F.lit("0x"), "id").alias("wallet_address"), F.lit(1).cast("long").alias("total_transfers"),
+        F.lit(1).cast("decimal(38,6)").alias("total_usdt_sent"), (F.col("id") % 5).cast("int").alias("key_bucket"))
+    store.append_new(totals, "sender_totals_live")
+    store.merge(totals.withColumn("total_transfers", F.lit(2).cast("long")), "sender_totals_live")
+    assert store.read("sender_totals_live").where("total_transfers = 2").distinct().count() == 400
+    for kind in ("new", "rewritten"):
+        assert len(list(tmp_path.glob(f"sender_totals_live/kind={kind}/*/*/*.parquet"))) == 5
